@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.functions.columns import epoch_date, event_time, latitude, longitude
 from viewlens.operators import flow, metrics, programs as prog, reports, timeline
 from viewlens.session import pin_utc, run_dir
 from viewlens.settings import DEFAULT_RULES, GridRules
@@ -97,23 +96,6 @@ def duration_uncapped(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.sparse_durations(events, cap_minutes=None, null_code_counts=False)
 
 
-def parse_geo(spark: SparkSession, folder: str) -> DataFrame:
-    events, _ = _inputs(spark, folder)
-    return events.select("geo_location").distinct().select(
-        "geo_location", latitude("geo_location").alias("latitude"), longitude("geo_location").alias("longitude")
-    )
-
-
-def event_timestamp(spark: SparkSession, folder: str) -> DataFrame:
-    events, _ = _inputs(spark, folder)
-    return events.select("eventdate", "eventtime").distinct().withColumn("eventdatetime", event_time())
-
-
-def enrich_programs(spark: SparkSession, folder: str) -> DataFrame:
-    events, mapping = _inputs(spark, folder)
-    return prog.enrich_programs(events, mapping)
-
-
 # --- daily metrics --------------------------------------------------------
 
 
