@@ -1,6 +1,8 @@
 """Reference SQL (DuckDB dialect) for the ingest and data-quality jobs, over
 views named tune_events, programs and event_documents."""
 
+from viewlens.plans.timeline_sql import VIEWERSHIP_HOURS_SQL
+
 STRICT_TIME = r"""CASE WHEN regexp_full_match(eventdate || ' ' || eventtime,
                      '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
                 THEN try_strptime(eventdate || ' ' || eventtime, '%Y-%m-%d %H:%M:%S') END"""
@@ -148,4 +150,4 @@ SELECT doc_id, file_name, batch_key, 'not_array' FROM keys WHERE type <> 'ARRAY'
 """
 
 # The metric read back from its tab-separated folder equals the metric itself.
-from viewlens.plans.timeline_sql import VIEWERSHIP_HOURS_SQL as SCAN_METRIC_TSV_SQL
+SCAN_METRIC_TSV_SQL = VIEWERSHIP_HOURS_SQL
