@@ -52,3 +52,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow scan over every core.
+
+    A scan that yields fewer partitions than the cluster has cores (one large
+    row group, a handful of files) would run its parsing in that many tasks.
+    Such a frame is redistributed round-robin; a scan that is already wide, as
+    any large table is, is returned unchanged and costs no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from viewlens.session import spread
+
 RAW_FIELDS = [
     "mac",
     "eventdate",
@@ -95,7 +97,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def tune_events(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "tune_events")
+    return spread(read_table(spark, folder, "tune_events"))
 
 
 def programs(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +105,7 @@ def programs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "event_documents")
+    return spread(read_table(spark, folder, "event_documents"))
 
 
 def viewership_warehouse(spark: SparkSession, folder: str) -> DataFrame:
