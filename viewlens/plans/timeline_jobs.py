@@ -46,7 +46,8 @@ def _inputs(spark: SparkSession, folder: str):
     return tables.tune_events(spark, folder), tables.programs(spark, folder)
 
 
-def _spans(spark: SparkSession, folder: str, rules: GridRules = DEFAULT_RULES) -> DataFrame:
+def spans_for(spark: SparkSession, folder: str, rules: GridRules = DEFAULT_RULES) -> DataFrame:
+    """Day spans of the tables in `folder`, with program name and genre."""
     events, mapping = _inputs(spark, folder)
     return spans_from(events, mapping, rules)
 
@@ -100,59 +101,59 @@ def duration_uncapped(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def viewership_hours(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.viewership_hours(_spans(spark, folder))
+    return metrics.viewership_hours(spans_for(spark, folder))
 
 
 def top_channels(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.top_channels(_spans(spark, folder), n=10)
+    return metrics.top_channels(spans_for(spark, folder), n=10)
 
 
 def rank_channels(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.rank_channels(_spans(spark, folder))
+    return metrics.rank_channels(spans_for(spark, folder))
 
 
 def average_viewing_duration(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.average_viewing_duration(_spans(spark, folder))
+    return metrics.average_viewing_duration(spans_for(spark, folder))
 
 
 def device_daily_minutes(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.device_daily_minutes(_spans(spark, folder))
+    return metrics.device_daily_minutes(spans_for(spark, folder))
 
 
 def daily_viewers(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.daily_viewers(_spans(spark, folder))
+    return metrics.daily_viewers(spans_for(spark, folder))
 
 
 def channel_viewers(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.channel_viewers(_spans(spark, folder))
+    return metrics.channel_viewers(spans_for(spark, folder))
 
 
 def trp(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.trp(_spans(spark, folder))
+    return metrics.trp(spans_for(spark, folder))
 
 
 def reach_and_trp(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.reach_and_trp(_spans(spark, folder))
+    return metrics.reach_and_trp(spans_for(spark, folder))
 
 
 def minute_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.minute_ratings(_spans(spark, folder))
+    return metrics.minute_ratings(spans_for(spark, folder))
 
 
 def peak_concurrent_viewers(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.peak_concurrent_viewers(_spans(spark, folder))
+    return metrics.peak_concurrent_viewers(spans_for(spark, folder))
 
 
 def program_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.program_stats(_spans(spark, folder))
+    return metrics.program_stats(spans_for(spark, folder))
 
 
 def genre_daily_hours(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.genre_daily_hours(_spans(spark, folder))
+    return metrics.genre_daily_hours(spans_for(spark, folder))
 
 
 def top_programs_by_genre(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.top_programs_by_genre(_spans(spark, folder), n=5)
+    return metrics.top_programs_by_genre(spans_for(spark, folder), n=5)
 
 
 def channel_daypart_hours(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,36 +163,36 @@ def channel_daypart_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def satellite_share(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.satellite_share(_spans(spark, folder))
+    return metrics.satellite_share(spans_for(spark, folder))
 
 
 def standby_share(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.standby_share(_spans(spark, folder), DEFAULT_RULES.standby_code)
+    return metrics.standby_share(spans_for(spark, folder), DEFAULT_RULES.standby_code)
 
 
 def geo_cell_audience(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.geo_cell_audience(_spans(spark, folder))
+    return metrics.geo_cell_audience(spans_for(spark, folder))
 
 
 def always_on_boxes(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.always_on_boxes(_spans(spark, folder), min_full_days=3)
+    return metrics.always_on_boxes(spans_for(spark, folder), min_full_days=3)
 
 
 def span_reach(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.span_reach(_spans(spark, folder))
+    return metrics.span_reach(spans_for(spark, folder))
 
 
 def viewing_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.viewing_frequency(_spans(spark, folder))
+    return metrics.viewing_frequency(spans_for(spark, folder))
 
 
 def cumulative_reach(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.cumulative_reach(_spans(spark, folder))
+    return metrics.cumulative_reach(spans_for(spark, folder))
 
 
 def week_over_week_hours(spark: SparkSession, folder: str, rules: GridRules = DEFAULT_RULES) -> DataFrame:
     """Channel hours of the span's first week against its second week."""
-    minutes = metrics.channel_minutes(_spans(spark, folder, rules))
+    minutes = metrics.channel_minutes(spans_for(spark, folder, rules))
     start = rules.span_start.date()
     week2 = start + dt.timedelta(days=7)
     end = start + dt.timedelta(days=14)
@@ -219,7 +220,7 @@ def historical_hours(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("channel", F.to_date("datetime").alias("date"))
         .agg(F.count(F.lit(1)).alias("wm"))
     )
-    span = metrics.channel_minutes(_spans(spark, folder)).withColumnRenamed("total_minutes", "sm")
+    span = metrics.channel_minutes(spans_for(spark, folder)).withColumnRenamed("total_minutes", "sm")
     both = past.join(span, ["channel", "date"], "full_outer")
     return both.select(
         "channel",
