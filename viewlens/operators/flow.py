@@ -78,7 +78,7 @@ def channel_flow_rank(
     damping: float = 0.85,
     tolerance: float = 1e-12,
     max_iterations: int = 200,
-    checkpoint_every: int = 10,
+    checkpoint_every: int = 5,
 ) -> DataFrame:
     """PageRank of the channel graph whose edges are weighted by moves.
 
@@ -108,7 +108,8 @@ def channel_flow_rank(
     ).cache()
     scores = nodes_flagged.select("channel", "has_out", F.lit(1.0 / n).alias("score"))
     for step in range(1, max_iterations + 1):
-        dangling = scores.where(~F.col("has_out")).select(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
+        # One number per step: the score mass of nodes with no moves out.
+        dangling = scores.where(~F.col("has_out")).select(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
         spread = (
             scores.join(edges, scores.channel == edges.src)
             .groupBy(F.col("dst").alias("channel"))
@@ -121,7 +122,7 @@ def channel_flow_rank(
                 "has_out",
                 (
                     F.lit((1.0 - damping) / n)
-                    + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(float(n)))
+                    + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))
                 ).alias("score"),
             )
         )

@@ -117,29 +117,69 @@ def channel_moves(intervals: DataFrame) -> DataFrame:
     )
 
 
-def _best(counts: DataFrame, keys: list[str]) -> DataFrame:
-    total = F.sum("n").over(Window.partitionBy(*keys))
-    ranked = counts.withColumn("probability", F.col("n") / total).withColumn("support", total)
-    pick = F.min(F.struct((-F.col("n")).alias("neg"), F.col("to_channel").alias("c"), F.col("probability").alias("p"), F.col("support").alias("s")))
-    return ranked.groupBy(*keys).agg(pick.alias("b")).select(
-        *keys,
-        F.col("b.c").alias("next_channel"),
-        F.col("b.p").alias("probability"),
-        F.col("b.s").alias("support"),
-    )
+SHRINK = 20.0  # pseudo-moves pulling a sparse estimate toward its broader one
+
 
+def next_channel_model(moves: DataFrame, shrink: float = SHRINK) -> DataFrame:
+    """Most likely next channel per (current channel, daypart), with its probability.
 
-def next_channel_model(moves: DataFrame) -> DataFrame:
-    """Most likely next channel per (current channel, daypart), with its probability."""
-    counts = moves.groupBy("from_channel", "daypart", "to_channel").agg(F.count(F.lit(1)).alias("n"))
-    return _best(counts, ["from_channel", "daypart"])
+    Estimates back off smoothly: P(to | from, daypart) is shrunk toward
+    P(to | from), which is shrunk toward the overall popularity P(to), each by
+    `shrink` pseudo-moves. Candidates for a (from, daypart) are the channels
+    ever reached from `from`, plus the most popular channel overall.
+    """
+    total = moves.count()
+    pop = moves.groupBy("to_channel").agg((F.count(F.lit(1)) / F.lit(total)).alias("p_to"))
+    top = pop.orderBy(F.desc("p_to"), "to_channel").limit(1)
+    n_f = moves.groupBy("from_channel").agg(F.count(F.lit(1)).alias("n_f"))
+    n_fd = moves.groupBy("from_channel", "daypart").agg(F.count(F.lit(1)).alias("n_fd"))
+    n_ft = moves.groupBy("from_channel", "to_channel").agg(F.count(F.lit(1)).alias("n_ft"))
+    n_fdt = moves.groupBy("from_channel", "daypart", "to_channel").agg(F.count(F.lit(1)).alias("n_fdt"))
+    return _score(n_fd, n_f, n_ft, n_fdt, pop, top, shrink)
+
+
+def _score(n_fd, n_f, n_ft, n_fdt, pop, top, shrink):
+    top_channel = top.select(F.col("to_channel").alias("top_channel"))
+    # Candidates per (from, daypart): channels reached from `from`, plus the top channel.
+    cands = (
+        n_fd.join(n_ft.select("from_channel", "to_channel"), "from_channel")
+        .unionByName(
+            n_fd.join(F.broadcast(top_channel), how="left").select(
+                "from_channel", "daypart", "n_fd", F.col("top_channel").alias("to_channel")
+            )
+        )
+        .distinct()
+    )
+    scored = (
+        cands.join(n_f, "from_channel")
+        .join(n_ft, ["from_channel", "to_channel"], "left")
+        .join(n_fdt, ["from_channel", "daypart", "to_channel"], "left")
+        .join(F.broadcast(pop), "to_channel", "left")
+    )
+    p_from = (F.coalesce("n_ft", F.lit(0)) + shrink * F.coalesce("p_to", F.lit(0.0))) / (F.col("n_f") + shrink)
+    p = (F.coalesce("n_fdt", F.lit(0)) + shrink * p_from) / (F.col("n_fd") + shrink)
+    pick = F.min(
+        F.struct((-F.col("p")).alias("neg"), F.col("to_channel").alias("c"), F.col("n_fd").alias("support"))
+    )
+    return (
+        scored.withColumn("p", p)
+        .groupBy("from_channel", "daypart")
+        .agg(pick.alias("b"))
+        .select(
+            "from_channel",
+            "daypart",
+            F.col("b.c").alias("next_channel"),
+            (-F.col("b.neg")).alias("probability"),
+            F.col("b.support").alias("support"),
+        )
+    )
 
 
-def predict_next_channel(model: DataFrame, fallback: DataFrame, moves: DataFrame) -> DataFrame:
-    """Predictions for moves: by channel and daypart, else by channel alone."""
+def predict_next_channel(model: DataFrame, moves: DataFrame, fallback_channel: DataFrame) -> DataFrame:
+    """Predictions for moves; unseen (from, daypart) pairs get the most popular channel."""
     return (
         moves.join(model, ["from_channel", "daypart"], "left")
-        .join(fallback.withColumnRenamed("next_channel", "fallback"), "from_channel", "left")
+        .join(F.broadcast(fallback_channel.select(F.col("to_channel").alias("fallback"))), how="left")
         .withColumn("predicted", F.coalesce("next_channel", "fallback"))
     )
 
@@ -149,10 +189,8 @@ def next_channel_accuracy(moves: DataFrame, cutoff) -> DataFrame:
     train = moves.where(F.col("date") < F.lit(cutoff))
     test = moves.where(F.col("date") >= F.lit(cutoff))
     model = next_channel_model(train)
-    fallback = _best(
-        train.groupBy("from_channel", "to_channel").agg(F.count(F.lit(1)).alias("n")), ["from_channel"]
-    )
-    scored = predict_next_channel(model, fallback, test)
+    top = train.groupBy("to_channel").count().orderBy(F.desc("count"), "to_channel").limit(1)
+    scored = predict_next_channel(model, test, top)
     return scored.agg(
         F.count(F.lit(1)).alias("moves"),
         F.avg(F.when(F.col("predicted") == F.col("to_channel"), 1.0).otherwise(0.0)).alias("accuracy"),
