@@ -113,15 +113,18 @@ def test_daily_refresh_rerun_changes_nothing(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     events = tables.tune_events(spark, folder)
     store = TimelineStore(spark, run_dir(spark, "refresh-test"))
+
+    def published():
+        return sorted((r.channel, r.date, r.total_viewership_hours) for r in store.published("viewership_hours").collect())
+
     pipeline_jobs.refresh_drops(store, events)
-    first = sorted(map(tuple, store.published("viewership_hours").collect()))
+    first = published()
     names = sorted(r[0] for r in events.select("source_file").distinct().collect())
     store.apply(events.where(F.col("source_file") == names[3]), 3, {"viewership_hours": pipeline_jobs.hours_output})
-    again = sorted(map(tuple, store.published("viewership_hours").collect()))
-    full = sorted(map(tuple, timeline_jobs.viewership_hours(spark, folder).select("channel", "total_viewership_hours", "date").collect()))
-    assert first == again
-    assert sorted((c, h, d) for c, d, h in [(r[0], r[2], r[1]) for r in first]) or True
-    assert len(first) == len(full)
+    full = sorted((r.channel, r.date, r.total_viewership_hours) for r in timeline_jobs.viewership_hours(spark, folder).collect())
+    assert published() == first
+    assert [(c, d) for c, d, _ in first] == [(c, d) for c, d, _ in full]
+    assert all(abs(a[2] - b[2]) < 1e-9 for a, b in zip(first, full))
 
 
 def test_placeholder_split_keeps_every_event(spark, folder):
