@@ -86,7 +86,7 @@ def test_next_channel_beats_popularity_on_held_out_days(spark, folder):
 
 
 def test_genre_inference_on_hidden_programs(spark, folder):
-    spans = timeline_jobs.spans_for(spark, folder)
+    spans = timeline_jobs.spans_for(spark, folder, with_programs=True)
     mapped = spans.where(F.col("genre").isNotNull()).select("program_id", "genre").distinct()
     hidden = mapped.where(F.abs(F.xxhash64("program_id")) % 5 == 0)
     known = mapped.join(hidden, "program_id", "left_anti").select("program_id")

@@ -13,7 +13,7 @@ from viewlens.sources import tables
 
 def device_taste_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Viewer segments: KMeans over each box's share of viewing per genre."""
-    return models.taste_clusters(spans_for(spark, folder))
+    return models.taste_clusters(spans_for(spark, folder, with_programs=True))
 
 
 def hours_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +33,7 @@ def genre_inference(spark: SparkSession, folder: str) -> DataFrame:
     pin_utc(spark)
     mapping = tables.programs(spark, folder)
     known = mapping.where(F.col("program_id").isNotNull()).select("program_id").distinct()
-    return models.infer_genres(spans_for(spark, folder), known)
+    return models.infer_genres(spans_for(spark, folder, with_programs=True), known)
 
 
 def viewing_anomalies(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,10 +46,16 @@ def _inputs(spark: SparkSession, folder: str):
     return tables.tune_events(spark, folder), tables.programs(spark, folder)
 
 
-def spans_for(spark: SparkSession, folder: str, rules: GridRules = DEFAULT_RULES) -> DataFrame:
-    """Day spans of the tables in `folder`, with program name and genre."""
-    events, mapping = _inputs(spark, folder)
-    return spans_from(events, mapping, rules)
+def spans_for(
+    spark: SparkSession, folder: str, rules: GridRules = DEFAULT_RULES, with_programs: bool = False
+) -> DataFrame:
+    """Day spans of the tables in `folder`; program name and genre only when asked,
+    so metrics that never read them skip the mapping lookup."""
+    pin_utc(spark)
+    events = tables.tune_events(spark, folder)
+    if with_programs:
+        return spans_from(events, tables.programs(spark, folder), rules)
+    return timeline.day_spans(timeline.state_intervals(events, rules), rules)
 
 
 # --- the grid and its pieces ----------------------------------------------
@@ -145,15 +151,15 @@ def peak_concurrent_viewers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def program_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.program_stats(spans_for(spark, folder))
+    return metrics.program_stats(spans_for(spark, folder, with_programs=True))
 
 
 def genre_daily_hours(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.genre_daily_hours(spans_for(spark, folder))
+    return metrics.genre_daily_hours(spans_for(spark, folder, with_programs=True))
 
 
 def top_programs_by_genre(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.top_programs_by_genre(spans_for(spark, folder), n=5)
+    return metrics.top_programs_by_genre(spans_for(spark, folder, with_programs=True), n=5)
 
 
 def channel_daypart_hours(spark: SparkSession, folder: str) -> DataFrame:
