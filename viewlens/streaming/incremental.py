@@ -58,6 +58,10 @@ class TimelineStore:
     def is_done(self, batch_id: int) -> bool:
         return not self.done_batches().where(F.col("batch") == batch_id).isEmpty()
 
+    def done_ids(self) -> set[int]:
+        """Ids of the batches already published (one small row per batch)."""
+        return {r.batch for r in self.done_batches().select("batch").collect()}
+
     def _mark_done(self, batch_id: int, label: str) -> None:
         marker = self.spark.createDataFrame([(label,)], "label string")
         marker.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/done/batch={batch_id}")
@@ -109,11 +113,9 @@ class TimelineStore:
         fresh = timeline.kept_events(events, self.rules)
         fresh.write.mode("overwrite").parquet(f"{self.root}/kept/batch={batch_id}")
         fresh = self.spark.read.parquet(f"{self.root}/kept/batch={batch_id}")
-        if fresh.isEmpty():
-            self._mark_done(batch_id, label)
-            return
+        # The merged store feeds both the affected dates and the spans: save it once.
         kept = self.kept().checkpoint()
-        dates = self._affected_dates(fresh, kept).checkpoint()
+        dates = self._affected_dates(fresh, kept)
         spans = timeline.day_spans(self._intervals(kept), self.rules)
         # One row per affected date: bounded by the length of the span.
         spans = spans.join(F.broadcast(dates), "date")
