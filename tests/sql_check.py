@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB over the same Parquet tables
+"""Comparison helpers: run expected-result SQL in DuckDB over the same Parquet tables
 and compare its rows with a Spark result as multisets."""
 
 from __future__ import annotations
@@ -42,12 +42,12 @@ def normalized(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
-def diff(spark_rows, oracle_rows, limit: int = 5) -> str:
-    a, b = normalized(spark_rows), normalized(oracle_rows)
+def diff(spark_rows, expected_rows, limit: int = 5) -> str:
+    a, b = normalized(spark_rows), normalized(expected_rows)
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
-    return f"spark={sum(a.values())} oracle={sum(b.values())} only_spark={only_a} only_oracle={only_b}"
+    return f"spark={sum(a.values())} expected={sum(b.values())} only_spark={only_a} only_expected={only_b}"
 
 
-def same_rows(spark_rows, oracle_rows) -> bool:
-    return normalized(spark_rows) == normalized(oracle_rows)
+def same_rows(spark_rows, expected_rows) -> bool:
+    return normalized(spark_rows) == normalized(expected_rows)

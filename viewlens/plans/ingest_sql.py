@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ingest and data-quality jobs, over
+"""Expected-result SQL (DuckDB dialect) for the ingest and data-quality jobs, over
 views named tune_events, programs and event_documents."""
 
 from viewlens.plans.timeline_sql import VIEWERSHIP_HOURS_SQL

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the pipelines, over views named
+"""Expected-result SQL (DuckDB dialect) for the pipelines, over views named
 tune_events, programs and viewership_warehouse."""
 
 from viewlens.plans.timeline_sql import GRID_CTES, VIEWERSHIP_HOURS_SQL
