@@ -23,6 +23,7 @@ recomputed and replaced (dynamic partition overwrite).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -37,6 +38,9 @@ Output = Callable[[DataFrame], DataFrame]
 """Turns day spans (restricted to the affected dates) into an output with a `date` column."""
 
 
+_EPOCH = dt.date(1970, 1, 1)
+
+
 def _day(c: str):
     return F.floor(F.col(c) / SECONDS_PER_DAY)
 
@@ -115,8 +119,14 @@ class TimelineStore:
         fresh = self.spark.read.parquet(f"{self.root}/kept/batch={batch_id}")
         # The merged store feeds both the affected dates and the spans: save it once.
         kept = self.kept().checkpoint()
-        dates = self._affected_dates(fresh, kept)
-        spans = timeline.day_spans(self._intervals(kept), self.rules)
+        dates = self._affected_dates(fresh, kept).checkpoint()
+        bounds = dates.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+        if bounds.lo is None:
+            self._mark_done(batch_id, label)
+            return
+        lo = (bounds.lo - _EPOCH).days * SECONDS_PER_DAY
+        hi = ((bounds.hi - _EPOCH).days + 1) * SECONDS_PER_DAY
+        spans = timeline.day_spans(self._intervals_between(kept, lo, hi), self.rules)
         # One row per affected date: bounded by the length of the span.
         spans = spans.join(F.broadcast(dates), "date")
         for name, build in outputs.items():
@@ -129,15 +139,45 @@ class TimelineStore:
             )
         self._mark_done(batch_id, label)
 
-    def _intervals(self, kept: DataFrame) -> DataFrame:
+    def _intervals_between(self, kept: DataFrame, lo: int, hi: int) -> DataFrame:
+        """Intervals overlapping [lo, hi) seconds, without windowing the whole store.
+
+        Only kept events inside the range go through the per-box window. Each
+        box's history before the range is reduced by an aggregate to the one
+        state still running at `lo` (and whether it was the box's first), and
+        its future after the range to the next kept minute.
+        """
+        cols = ["minute_secs", "chname", "program_id", "code", "sat"]
+        inside = kept.where((F.col("minute_secs") >= lo) & (F.col("minute_secs") < hi)).select(
+            "mac", *cols, F.lit(None).cast("boolean").alias("carried_first")
+        )
+        before = (
+            kept.where(F.col("minute_secs") < lo)
+            .groupBy("mac")
+            .agg(F.max(F.struct(*cols)).alias("s"), F.count(F.lit(1)).alias("n"))
+            .select("mac", *[F.col(f"s.{c}").alias(c) for c in cols], (F.col("n") == 1).alias("carried_first"))
+        )
+        after = (
+            kept.where(F.col("minute_secs") >= hi)
+            .groupBy(F.col("mac").alias("next_mac"))
+            .agg(F.min("minute_secs").alias("next_after"))
+        )
+        rows = inside.unionByName(before)
         w = Window.partitionBy("mac").orderBy("minute_secs")
         nxt = F.lead("minute_secs").over(w)
-        return kept.select(
+        first_in_rows = F.lag("minute_secs").over(w).isNull()
+        framed = rows.select(
+            "*",
+            nxt.alias("nxt"),
+            F.when(first_in_rows, F.coalesce("carried_first", F.lit(True))).otherwise(F.lit(False)).alias("is_first"),
+        ).join(after, F.col("mac").eqNullSafe(F.col("next_mac")), "left")
+        end = F.coalesce("nxt", "next_after")
+        return framed.select(
             F.col("mac").alias("MAC_ID"),
             F.col("minute_secs").alias("start_secs"),
-            F.coalesce(nxt, F.col("minute_secs") + 60).alias("end_secs"),
-            nxt.isNull().alias("is_last"),
-            F.lag("minute_secs").over(w).isNull().alias("is_first"),
+            F.coalesce(end, F.col("minute_secs") + 60).alias("end_secs"),
+            end.isNull().alias("is_last"),
+            "is_first",
             F.col("chname").alias("channel"),
             "program_id",
             "code",
