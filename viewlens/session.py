@@ -62,7 +62,12 @@ def spread(df: DataFrame) -> DataFrame:
     Such a frame is redistributed round-robin; a scan that is already wide, as
     any large table is, is returned unchanged and costs no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a JVM context (Spark Connect) cannot report partitions.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df

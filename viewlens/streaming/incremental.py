@@ -117,11 +117,13 @@ class TimelineStore:
         fresh = timeline.kept_events(events, self.rules)
         fresh.write.mode("overwrite").parquet(f"{self.root}/kept/batch={batch_id}")
         fresh = self.spark.read.parquet(f"{self.root}/kept/batch={batch_id}")
-        # The merged store feeds both the affected dates and the spans: save it once.
-        kept = self.kept().checkpoint()
-        dates = self._affected_dates(fresh, kept).checkpoint()
+        # The merged store is read from the store's files (short lineage) and
+        # reused four times within this batch: keep it in memory until done.
+        kept = self.kept().cache()
+        dates = self._affected_dates(fresh, kept).cache()
         bounds = dates.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
         if bounds.lo is None:
+            self._release(kept, dates)
             self._mark_done(batch_id, label)
             return
         lo = (bounds.lo - _EPOCH).days * SECONDS_PER_DAY
@@ -137,8 +139,14 @@ class TimelineStore:
                 .partitionBy("date")
                 .parquet(f"{self.root}/{name}")
             )
+        self._release(kept, dates)
         self._mark_done(batch_id, label)
 
+    @staticmethod
+    def _release(*frames: DataFrame) -> None:
+        for f in frames:
+            f.unpersist()
+
     def _intervals_between(self, kept: DataFrame, lo: int, hi: int) -> DataFrame:
         """Intervals overlapping [lo, hi) seconds, without windowing the whole store.
 
