@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlens.functions.columns import epoch_timestamp
+from viewlens.session import materialize
 
 
 def _changed(prev, cur):
@@ -145,7 +146,17 @@ def channel_flow_rank(
 def device_activity_profile(spans: DataFrame) -> DataFrame:
     """Per non-NULL box: active dates, viewing minutes, the channel with most grid
     rows (ties to the smallest name in byte order) and first/last grid minutes."""
-    boxed = spans.where(F.col("MAC_ID").isNotNull())
+    per_channel_day = materialize(
+        spans.where(F.col("MAC_ID").isNotNull())
+        .groupBy("MAC_ID", "channel", "date")
+        .agg(
+            F.sum("duration").alias("duration"),
+            F.sum("minutes").alias("minutes"),
+            F.min("span_start").alias("span_start"),
+            F.max("span_end").alias("span_end"),
+        )
+    )
+    boxed = per_channel_day
     totals = boxed.groupBy("MAC_ID").agg(
         F.count_distinct("date").alias("active_days"),
         F.sum("duration").cast("long").alias("total_minutes"),
@@ -177,7 +188,7 @@ def audience_overlap(spans: DataFrame) -> DataFrame:
     (date, box); a box contributes one pair per two channels it watched that
     day, at most the channels a box can tune in 1440 minutes.
     """
-    members = (
+    members = materialize(
         spans.where(F.col("MAC_ID").isNotNull() & F.col("channel").isNotNull())
         .select("date", "MAC_ID", "channel")
         .distinct()

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlens.functions.columns import epoch_date, epoch_timestamp
+from viewlens.session import materialize
+
+
 
-# Daily totals have one row per date of the span, so they are always small.
-DAILY_BROADCAST_ROWS = 100_000
 
 
 def _named(spans: DataFrame, drop_blank: bool = False) -> DataFrame:
@@ -85,20 +86,35 @@ def reach_and_trp(spans: DataFrame, reach_decimals: int | None = None) -> DataFr
     """Reach (channel viewers / the day's viewers) and rating points per named channel.
 
     The NULL channel gets no row, but its boxes count in the day's viewers.
+    One rollup computes both levels (channel-date and date) in a single pass
+    over the spans; a window over each date's rows (one per channel) attaches
+    the day's total, so the timeline is built once and no join is needed.
     With `reach_decimals`, reach is rounded half up from the exact fraction
     using integer arithmetic.
     """
-    audience = channel_audience(spans).where(F.col("channel").isNotNull())
-    daily = F.broadcast(daily_viewers(spans))  # one row per date
-    joined = audience.join(daily, "view_date", "inner")
-    n = F.col("unique_viewers_per_channel")
+    levels = (
+        spans.rollup("date", "channel")
+        .agg(
+            F.count_distinct("MAC_ID").alias("viewers"),
+            F.sum(F.when(F.col("MAC_ID").isNotNull(), F.col("minutes")).otherwise(0)).cast("long").alias("trp"),
+            F.grouping_id().alias("level"),
+        )
+        .where(F.col("level") < 3)
+    )
+    day = Window.partitionBy("date")
+    with_total = levels.withColumn(
+        "total_viewers", F.max(F.when(F.col("level") == 1, F.col("viewers"))).over(day)
+    )
+    n = F.col("viewers")
     d = F.col("total_viewers")
     if reach_decimals is None:
         reach = F.when(d > 0, n / d)
     else:
         scale = 10**reach_decimals
         reach = F.when(d > 0, F.floor((2 * scale * n + d) / (2 * d)) / float(scale))
-    return joined.select("channel", "view_date", reach.cast("double").alias("reach"), "trp")
+    return with_total.where((F.col("level") == 0) & F.col("channel").isNotNull()).select(
+        "channel", F.col("date").alias("view_date"), reach.cast("double").alias("reach"), "trp"
+    )
 
 
 def minute_segments(spans: DataFrame) -> DataFrame:
@@ -276,19 +292,26 @@ def always_on_boxes(spans: DataFrame, min_full_days: int = 3) -> DataFrame:
 
 
 def span_reach(spans: DataFrame) -> DataFrame:
-    """Viewers, reach and hours of each named channel over the whole span."""
-    per_channel = (
-        spans.where(F.col("channel").isNotNull())
-        .groupBy("channel")
-        .agg(F.count_distinct("MAC_ID").alias("viewers"), (F.sum("duration") / 60.0).alias("hours"))
+    """Viewers, reach and hours of each named channel over the whole span.
+
+    One rollup gives per-channel figures and the overall distinct boxes; a
+    window over the (one row per channel) result attaches the overall count.
+    """
+    levels = spans.rollup("channel").agg(
+        F.count_distinct("MAC_ID").alias("viewers"),
+        (F.sum("duration") / 60.0).alias("hours"),
+        F.grouping_id().alias("level"),
     )
-    # A scalar subquery: Spark computes the one number once and inlines it.
-    all_boxes = spans.select(F.count_distinct("MAC_ID")).scalar()
-    return per_channel.select(
-        "channel",
-        "viewers",
-        F.when(all_boxes > 0, F.col("viewers") / all_boxes).alias("reach"),
-        "hours",
+    everyone = F.max(F.when(F.col("level") == 1, F.col("viewers"))).over(Window.partitionBy())
+    return (
+        levels.withColumn("all_boxes", everyone)
+        .where((F.col("level") == 0) & F.col("channel").isNotNull())
+        .select(
+            "channel",
+            "viewers",
+            F.when(F.col("all_boxes") > 0, F.col("viewers") / F.col("all_boxes")).alias("reach"),
+            "hours",
+        )
     )
 
 
@@ -308,34 +331,36 @@ def cumulative_reach(spans: DataFrame) -> DataFrame:
 
     Each box counts once, on its first date (per channel, and overall); running
     sums over dates then give the cumulative distinct counts without revisiting
-    earlier days.
+    earlier days. Every branch starts from the same distinct (channel, box,
+    date) aggregate, so its shuffle is computed once and reused.
     """
-    boxed = spans.where(F.col("MAC_ID").isNotNull())
-    first_on_channel = (
-        boxed.where(F.col("channel").isNotNull())
-        .groupBy("channel", "MAC_ID")
+    seen = materialize(
+        spans.where(F.col("MAC_ID").isNotNull()).select("channel", "MAC_ID", "date").distinct()
+    )
+    named = seen.where(F.col("channel").isNotNull())
+    new_viewers = (
+        named.groupBy("channel", "MAC_ID")
         .agg(F.min("date").alias("date"))
         .groupBy("channel", "date")
         .agg(F.count(F.lit(1)).alias("new_viewers"))
     )
-    channel_dates = boxed.where(F.col("channel").isNotNull()).select("channel", "date").distinct()
+    channel_dates = named.select("channel", "date").distinct()
     w = Window.partitionBy("channel").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    per_channel = (
-        channel_dates.join(first_on_channel, ["channel", "date"], "left")
-        .withColumn("cumulative_viewers", F.sum(F.coalesce("new_viewers", F.lit(0))).over(w).cast("long"))
+    per_channel = channel_dates.join(new_viewers, ["channel", "date"], "left").withColumn(
+        "cumulative_viewers", F.sum(F.coalesce("new_viewers", F.lit(0))).over(w).cast("long")
     )
-    # One row per date of the span: a single ordered window is bounded.
-    first_seen = boxed.groupBy("MAC_ID").agg(F.min("date").alias("date")).groupBy("date").agg(
+    new_boxes = seen.groupBy("MAC_ID").agg(F.min("date").alias("date")).groupBy("date").agg(
         F.count(F.lit(1)).alias("new_boxes")
     )
-    all_dates = spans.select("date").distinct()
+    # One row per date of the span: a single ordered window is bounded.
     wd = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    seen = (
-        all_dates.join(first_seen, "date", "left")
+    so_far = (
+        seen.select("date").distinct()
+        .join(new_boxes, "date", "left")
         .withColumn("boxes_so_far", F.sum(F.coalesce("new_boxes", F.lit(0))).over(wd))
         .select("date", "boxes_so_far")
     )
-    return per_channel.join(F.broadcast(seen), "date").select(
+    return per_channel.join(F.broadcast(so_far), "date").select(
         "channel",
         F.col("date").alias("view_date"),
         "cumulative_viewers",

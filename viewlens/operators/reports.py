@@ -3,6 +3,7 @@
 Positions are computed without a global single-partition sort of the rows:
 rows are counted per distinct ordering value (or per date), a running sum over
 that small table gives each value's offset, and the offsets are joined back.
+The input is saved once first, since both the counts and the rows read it.
 """
 
 from __future__ import annotations
@@ -10,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewlens.session import materialize
+
 
 def position_by_value_desc(df: DataFrame, value: str) -> DataFrame:
     """position = 1 + number of rows with a strictly greater `value`; NULL ranks last.
 
     The ordered window runs over distinct values only.
     """
+    df = materialize(df)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy(F.col(value).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -33,6 +37,7 @@ def _date_offsets(df: DataFrame, date_col: str) -> DataFrame:
 
 def position_by_date_then_value_desc(df: DataFrame, date_col: str, value: str) -> DataFrame:
     """Order date ascending, then `value` descending; equal (date, value) share a position."""
+    df = materialize(df)
     w = Window.partitionBy(date_col).orderBy(F.col(value).desc())
     ranked = df.withColumn("_r", F.rank().over(w))
     return (
@@ -44,6 +49,7 @@ def position_by_date_then_value_desc(df: DataFrame, date_col: str, value: str) -
 
 def position_by_date_then_key(df: DataFrame, date_col: str, key: str) -> DataFrame:
     """Order date ascending, then `key` ascending in byte order; positions are unique."""
+    df = materialize(df)
     w = Window.partitionBy(date_col).orderBy(F.col(key).asc())
     ranked = df.withColumn("_r", F.row_number().over(w))
     return (
@@ -59,6 +65,7 @@ def top_by_value_desc(df: DataFrame, value: str, n: int) -> DataFrame:
     Only the n largest distinct values can qualify, so a distributed top-n of
     the per-value counts picks them; ties at the boundary are all kept.
     """
+    df = materialize(df)
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     best = counts.orderBy(F.col(value).desc()).limit(n)
     w = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)

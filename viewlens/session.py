@@ -71,3 +71,11 @@ def spread(df: DataFrame) -> DataFrame:
     if partitions < cores:
         return df.repartition(cores)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Save an intermediate that several branches of a plan read, so the work
+    below it runs once. It is written to the shared checkpoint folder, which
+    also cuts its lineage: a lost executor re-reads it instead of recomputing."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
