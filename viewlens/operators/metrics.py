@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewlens.functions.columns import epoch_date, epoch_timestamp
+from viewlens.functions.columns import daypart, epoch_date, epoch_timestamp
 from viewlens.session import materialize
 
 
@@ -253,8 +253,6 @@ def standby_share(spans: DataFrame, standby_code: str = "SSTAND") -> DataFrame:
 
 def channel_daypart_hours(daypart_spans: DataFrame) -> DataFrame:
     """Hours per named channel, date and daypart, from spans cut every six hours."""
-    from viewlens.functions.columns import daypart
-
     hour = F.floor((F.col("span_start") % 86400) / 3600)
     return (
         daypart_spans.where(F.col("channel").isNotNull())
@@ -368,3 +366,54 @@ def cumulative_reach(spans: DataFrame) -> DataFrame:
             "cumulative_reach"
         ),
     )
+
+
+def channel_share(spans: DataFrame) -> DataFrame:
+    """Each named channel's share of the date's viewing minutes (all channels,
+    NULL included, in the denominator); NULL when the date has no viewing."""
+    levels = (
+        spans.rollup("date", "channel")
+        .agg(F.sum("duration").alias("m"), F.grouping_id().alias("level"))
+        .where(F.col("level") < 3)
+    )
+    day_total = F.max(F.when(F.col("level") == 1, F.col("m"))).over(Window.partitionBy("date"))
+    return (
+        levels.withColumn("day_minutes", day_total)
+        .where((F.col("level") == 0) & F.col("channel").isNotNull())
+        .select(
+            "channel",
+            "date",
+            F.col("m").cast("long").alias("minutes"),
+            F.when(F.col("day_minutes") > 0, F.col("m") / F.col("day_minutes")).alias("share"),
+        )
+    )
+
+
+def program_reach(spans: DataFrame) -> DataFrame:
+    """Reach (program viewers / the day's viewers) and rating points (viewer-minutes)
+    per non-NULL program id and date, with its name and genre."""
+    levels = (
+        spans.rollup("date", "program_id")
+        .agg(
+            F.count_distinct("MAC_ID").alias("viewers"),
+            F.sum(F.when(F.col("MAC_ID").isNotNull(), F.col("minutes")).otherwise(0)).cast("long").alias("trp"),
+            F.max("program_name").alias("program_name"),
+            F.max("genre").alias("genre"),
+            F.grouping_id().alias("level"),
+        )
+        .where(F.col("level") < 3)
+    )
+    total = F.max(F.when(F.col("level") == 1, F.col("viewers"))).over(Window.partitionBy("date"))
+    return (
+        levels.withColumn("total_viewers", total)
+        .where((F.col("level") == 0) & F.col("program_id").isNotNull())
+        .select(
+            "program_id",
+            "program_name",
+            "genre",
+            F.col("date").alias("view_date"),
+            "viewers",
+            F.when(F.col("total_viewers") > 0, F.col("viewers") / F.col("total_viewers")).alias("reach"),
+            "trp",
+        )
+    )

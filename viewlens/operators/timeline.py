@@ -175,7 +175,7 @@ def duration_rule(minutes, first_here, last_here, code, rules: GridRules) -> F.C
         - F.when(last_here & ~standby, 1).otherwise(0)
     )
     if not rules.null_code_counts:
-        d = F.when(F.col("code").isNull(), F.lit(0)).otherwise(d)
+        d = F.when(code.isNull(), F.lit(0)).otherwise(d)
     return d.cast("long")
 
 

@@ -307,3 +307,13 @@ def report_top_devices(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_preview(spark: SparkSession, folder: str) -> DataFrame:
     return reports.preview(top_channels(spark, folder), ["date", "rank", "channel"], 5)
+
+
+def channel_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each date's viewing minutes per named channel."""
+    return metrics.channel_share(spans_for(spark, folder))
+
+
+def program_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Reach and rating points per program and date."""
+    return metrics.program_reach(spans_for(spark, folder, with_programs=True))
