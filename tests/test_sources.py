@@ -82,3 +82,36 @@ def test_daily_drop_names():
 
     names = files.daily_drop_names(dt.date(2024, 1, 30), dt.date(2024, 2, 2))
     assert names == ["events_20240130.json", "events_20240131.json", "events_20240201.json", "events_20240202.json"]
+
+
+def test_upload_files_read_whole(spark):
+    """Upload files on disk (one JSON document per file, pretty-printed) read as
+    one row each and flatten like the upload table."""
+    import os
+
+    folder = run_dir(spark, "upload-files")
+    os.makedirs(folder, exist_ok=True)
+    # Made-up upload files: one pretty-printed object, one cut off.
+    with open(f"{folder}/events_20240101.json", "w", encoding="utf-8") as fh:
+        json.dump({"batch_1": [EVENT, EVENT], "batch_2": [EVENT]}, fh, indent=2)
+    with open(f"{folder}/events_20240102.json", "w", encoding="utf-8") as fh:
+        fh.write(json.dumps({"batch_1": [EVENT]})[:30])
+    uploads = docs.documents_from_files(spark, [f"{folder}/events_20240101.json", f"{folder}/events_20240102.json"])
+    assert uploads.count() == 2
+    assert docs.flatten_event_documents(uploads).count() == 3
+    assert [r.reason for r in docs.ingest_rejects(uploads).collect()] == ["unparseable"]
+
+
+def test_named_tables(spark, data_dir):
+    from viewlens.plans.warehouse_scripts import register_named_tables
+    from viewlens.sources import tables
+
+    folder = f"{data_dir}/sf0.001"
+    names = register_named_tables(spark, folder)
+    assert names == ["raw_viewership_data", "program_mapping", "minute_level_viewership"]
+    assert spark.table("program_mapping").count() == tables.programs(spark, folder).count()
+    hours = spark.sql(
+        "SELECT channel, to_date(datetime) AS date, count(*) AS n FROM minute_level_viewership "
+        "WHERE channel IS NOT NULL GROUP BY 1, 2"
+    )
+    assert hours.count() > 0
