@@ -9,6 +9,8 @@ The store therefore keeps every box's kept events (at most one per minute, so
 the store is bounded by boxes x minutes, not by raw volume):
 
     <root>/kept/batch=<id>/     kept events of one batch, reduced within it
+    <root>/compact/upto=<id>/   all kept events of batches up to <id>, reduced
+    <root>/compacted/upto=<id>/ marker: that snapshot is complete
     <root>/done/batch=<id>/     marker written after the batch was published
     <root>/<output>/date=<d>/   published outputs, one folder per date
 
@@ -19,6 +21,12 @@ dates a batch affects are, per touched box, the dates from its previous kept
 minute before the batch's first new minute to its next kept minute after the
 batch's last new minute. Only those date partitions of each output are
 recomputed and replaced (dynamic partition overwrite).
+
+Every `compact_every` batches the merged store is saved as a snapshot; later
+batches read the newest complete snapshot plus the batch folders after it, so
+a long-running stream does not list and re-reduce every folder it ever wrote.
+A snapshot holds the same maximum per box and minute as the folders it
+replaces, so reading it with or without newer folders gives the same store.
 """
 
 from __future__ import annotations
@@ -46,10 +54,13 @@ def _day(c: str):
 
 
 class TimelineStore:
-    def __init__(self, spark: SparkSession, root: str, rules: GridRules = DEFAULT_RULES):
+    def __init__(
+        self, spark: SparkSession, root: str, rules: GridRules = DEFAULT_RULES, compact_every: int = 8
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.rules = rules
+        self.compact_every = compact_every
 
     # --- progress ----------------------------------------------------------
 
@@ -72,9 +83,23 @@ class TimelineStore:
 
     # --- kept events -------------------------------------------------------
 
+    def _snapshot(self) -> int | None:
+        """Id of the newest complete snapshot, if any (one small row per snapshot)."""
+        try:
+            marks = self.spark.read.parquet(f"{self.root}/compacted")
+        except AnalysisException:
+            return None
+        return marks.agg(F.max("upto")).first()[0]
+
     def kept(self) -> DataFrame:
         """All kept events so far, one per box and minute."""
-        rows = self.spark.read.parquet(f"{self.root}/kept").drop("batch")
+        upto = self._snapshot()
+        rows = self.spark.read.parquet(f"{self.root}/kept")
+        if upto is not None:
+            snapshot = self.spark.read.parquet(f"{self.root}/compact/upto={upto}")
+            rows = rows.where(F.col("batch") > upto).drop("batch").unionByName(snapshot)
+        else:
+            rows = rows.drop("batch")
         order = F.struct(
             F.col("event_secs"), F.col("indextime"), *[F.col(c) for c in timeline.TIE_BREAK_FIELDS]
         )
@@ -139,6 +164,11 @@ class TimelineStore:
                 .partitionBy("date")
                 .parquet(f"{self.root}/{name}")
             )
+        if (batch_id + 1) % self.compact_every == 0:
+            kept.write.mode("overwrite").parquet(f"{self.root}/compact/upto={batch_id}")
+            self.spark.createDataFrame([(1,)], "ok int").write.mode("overwrite").parquet(
+                f"{self.root}/compacted/upto={batch_id}"
+            )
         self._release(kept, dates)
         self._mark_done(batch_id, label)
 
