@@ -72,29 +72,41 @@ def stream_ingest_documents(spark: SparkSession, landing: str, out: str) -> Data
 KEY = quality.BRONZE_KEY
 
 
+def _event_day(date_col: str = "eventdate"):
+    """Partition key of landed events: 'd' + the date text when it has date form,
+    else 'other' (the prefix keeps folder names from being read back as dates)."""
+    c = F.col(date_col)
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.concat(F.lit("d"), c)).otherwise(F.lit("other"))
+
+
 def stream_raw_events_bronze(spark: SparkSession, landing: str, out: str) -> DataFrame:
     """Deduplicated, validated events landed per drop; invalid ones quarantined.
 
     A batch keeps, per event, its copy from the smallest drop (then smallest
-    ts) and drops events already landed by an earlier batch (an anti-join on
-    the event key against earlier batches' output, valid and quarantined).
+    ts) and drops events already landed by an earlier batch: an anti-join on
+    the event key against earlier batches' output, valid and quarantined.
+    Output is partitioned by batch and event day, and an event can only repeat
+    one with the same date text, so each batch reads only the days it touches
+    (a handful per drop), not the whole history.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = quality.deduplicate_events(batch.select(*TUNE_EVENTS_FIELDS))
-        earlier = [
-            _read_or_empty(spark, f"{out}/{part}", "batch long").where(F.col("batch") < batch_id)
-            for part in ("events", "quarantine")
-        ]
-        seen = [e.select(*KEY) for e in earlier if set(KEY) <= set(e.columns)]
-        for s in seen:
-            cond = [fresh[k].eqNullSafe(s[k]) for k in KEY]
-            fresh = fresh.join(s, cond, "left_anti")
+        fresh = quality.deduplicate_events(batch.select(*TUNE_EVENTS_FIELDS)).withColumn("day", _event_day())
+        fresh = fresh.cache()
+        days = [r.day for r in fresh.select("day").distinct().collect()]  # dates of one drop
+        for part in ("events", "quarantine"):
+            earlier = _read_or_empty(spark, f"{out}/{part}", "batch long, day string")
+            if not set(KEY) <= set(earlier.columns):
+                continue
+            seen = earlier.where((F.col("batch") < batch_id) & F.col("day").isin(days)).select("day", *KEY)
+            cond = [fresh["day"] == seen["day"]] + [fresh[k].eqNullSafe(seen[k]) for k in KEY]
+            fresh = fresh.join(seen, cond, "left_anti")
         checked = quality.validated(fresh)
-        good = checked.where(F.col("reason").isNull()).select(*TUNE_EVENTS_FIELDS, "event_time")
-        bad = checked.where(F.col("reason").isNotNull()).select(*TUNE_EVENTS_FIELDS, "reason")
-        good.write.mode("overwrite").parquet(f"{out}/events/batch={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        good = checked.where(F.col("reason").isNull()).select(*TUNE_EVENTS_FIELDS, "event_time", "day")
+        bad = checked.where(F.col("reason").isNotNull()).select(*TUNE_EVENTS_FIELDS, "reason", "day")
+        good.write.mode("overwrite").partitionBy("day").parquet(f"{out}/events/batch={batch_id}")
+        bad.write.mode("overwrite").partitionBy("day").parquet(f"{out}/quarantine/batch={batch_id}")
+        fresh.unpersist()
 
     _run(_stream(spark, landing, TUNE_EVENTS_SCHEMA), f"{out}/_checkpoint", handle)
     return spark.read.parquet(f"{out}/events").select(*TUNE_EVENTS_FIELDS, "event_time")
