@@ -115,3 +115,12 @@ def test_named_tables(spark, data_dir):
         "WHERE channel IS NOT NULL GROUP BY 1, 2"
     )
     assert hours.count() > 0
+
+
+def test_union_event_batches_keeps_repeats_and_fills_missing(spark):
+    a = spark.createDataFrame([("m1", "2024-01-01")], "mac string, eventdate string")
+    b = spark.createDataFrame([("m1", "2024-01-01", "x")], "mac string, eventdate string, chname string")
+    rows = docs.union_event_batches(a, b, a).collect()
+    assert len(rows) == 3
+    assert sorted((r.mac, r.chname) for r in rows) == [("m1", None), ("m1", None), ("m1", "x")]
+    assert rows[0].__fields__ == list(docs.RAW_FIELDS)
