@@ -122,5 +122,9 @@ def test_union_event_batches_keeps_repeats_and_fills_missing(spark):
     b = spark.createDataFrame([("m1", "2024-01-01", "x")], "mac string, eventdate string, chname string")
     rows = docs.union_event_batches(a, b, a).collect()
     assert len(rows) == 3
-    assert sorted((r.mac, r.chname) for r in rows) == [("m1", None), ("m1", None), ("m1", "x")]
+    assert sorted(((r.mac, r.chname) for r in rows), key=lambda t: (t[0], t[1] or "")) == [
+        ("m1", None),
+        ("m1", None),
+        ("m1", "x"),
+    ]
     assert rows[0].__fields__ == list(docs.RAW_FIELDS)
