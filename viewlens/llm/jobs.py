@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from viewlens.llm.backoff_lm import score_documents
 from viewlens.llm.decontaminate import benchmark_overlaps
 from viewlens.llm.html_text import extract_main_text
 from viewlens.llm.licenses import detect_licenses, license_summary
 from viewlens.llm.line_templates import drop_recurring_lines
+from viewlens.llm.nearest import nearest_neighbours
 from viewlens.llm.ngram_join import near_duplicates
+from viewlens.llm.sentencepiece_lattice import Vocabulary, decode, encode
+from viewlens.llm.toxicity import score_toxicity
 from viewlens.llm.url_rules import judge_urls
 
+#: The tokenizer's file in the folder that the environment variable TOKENIZER_DIR names.
+TOKENIZER = "piece_bpe_32k.model"
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -44,3 +53,25 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which site rule."""
     return judge_urls(_table(spark, folder, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside of the held-out fold."""
+    return score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every vector whose id is divisible by 20."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How usual each document's wording is, by n-gram counts of all the others."""
+    return score_documents(_table(spark, folder, "documents"))
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document, and the text that they decode to."""
+    vocabulary = Vocabulary.read(f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER}")
+    return decode(encode(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary).drop("text"), vocabulary)

@@ -80,8 +80,8 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return mix(codes + (end - start).astype(np.uint64))
 
 
-def lower_ascii(data: np.ndarray) -> np.ndarray:
-    return data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
+#: What each byte reads as: A-Z as a-z, all others as they are.
+LOWER = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
 
 
 @dataclass
@@ -103,10 +103,10 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def split_words(texts: pa.Array, delimiters: bytes = WHITE_SPACE) -> Words:
-    """Words between delimiters, with A-Z lower-cased. A null text has no words."""
+def split_words(texts: pa.Array, delimiters: bytes = WHITE_SPACE, reads: np.ndarray = LOWER) -> Words:
+    """Words between delimiters, each byte read by the table `reads`. A null text has no words."""
     data, text_first = text_bytes(texts)
-    data = lower_ascii(data)
+    data = reads[data]
     is_delimiter = np.zeros(256, dtype=bool)
     is_delimiter[list(delimiters)] = True
     inside = ~is_delimiter[data]
