@@ -15,7 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlens.llm.components import connected_components
@@ -135,12 +135,17 @@ def _compared(pairs: DataFrame, n: int, percent: int) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def _possible(one: Column, two: Column, percent: int) -> Column:
+    """Whether two sets can be similar, judged by their sizes and sketches alone."""
+    differing = sum((F.bit_count(one[s].bitwiseXOR(two[s])) for s in ("s0", "s1", "s2", "s3")), F.lit(0))
+    small, large = F.least(one["n_shingles"], two["n_shingles"]), F.greatest(one["n_shingles"], two["n_shingles"])
+    return (100 * small >= percent * large) & (differing * (100 + percent) <= (small + large) * (100 - percent))
+
+
 def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Similar pairs among the candidate `pairs(a, b)` of set ids."""
-    one, two = (sets.select(*(F.col(c).alias(c if c == "set_id" else f"{c}_{x}") for c in sets.columns)).withColumnRenamed("set_id", x) for x in "ab")
-    differing = sum((F.bit_count(F.col(f"s{i}_a").bitwiseXOR(F.col(f"s{i}_b"))) for i in range(4)), F.lit(0))
-    total = F.col("n_shingles_a") + F.col("n_shingles_b")
-    possible = (100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b")) & (differing * (100 + percent) <= total * (100 - percent))
+    one, two = (sets.select(F.col("set_id").alias(x), F.col("doc").alias(f"doc_{x}"), F.col("traits").alias(f"traits_{x}")) for x in "ab")
+    possible = _possible(F.col("traits_a"), F.col("traits_b"), percent)
     near = saved(pairs.join(one, "a").join(two, "b").where(possible).select("a", "b", "doc_a", "doc_b"), "pairs")
     involved = near.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct()
     texts = saved(docs.select("doc_id", "text").join(involved, "doc_id"), "texts")
@@ -164,7 +169,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     described = saved(_described(docs, n), "sets")
-    sets = saved(described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc"), *(F.first(c).alias(c) for c in ("n_shingles", "s0", "s1", "s2", "s3"))), "sets")
+    sets = saved(described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc"), F.first(F.struct("n_shingles", "s0", "s1", "s2", "s3")).alias("traits")), "sets")
     lowest = F.min("set_id").over(Window.partitionBy("signature").orderBy("set_id"))
     groups = saved(_signed(docs, n, percent).withColumn("low", lowest).where("set_id != low").distinct(), "groups")
     tried = groups.select(F.col("low").alias("a"), F.col("set_id").alias("b")).distinct()
@@ -174,9 +179,12 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     members = groups.select("signature", "set_id").unionByName(groups.select("signature", F.col("low").alias("set_id")).distinct())
     members = members.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     apart = members.groupBy("signature").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y")).where("n > 2 and x != y")
-    members = saved(members.join(apart.select("signature"), "signature"), "groups")
-    other = members.select("signature", F.col("set_id").alias("b"), F.col("component").alias("other"))
-    missed = members.withColumnRenamed("set_id", "a").join(other, "signature").where("a < b and component != other").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
+    members = saved(members.join(apart.select("signature"), "signature").join(sets.select("set_id", "traits"), "set_id"), "groups")
+    one, two = members.alias("one"), members.alias("two")
+    # The cheap bounds are part of the join, so a signature that many unlike sets share yields few pairs.
+    apart = (F.col("one.signature") == F.col("two.signature")) & (F.col("one.set_id") < F.col("two.set_id")) & (F.col("one.component") != F.col("two.component"))
+    missed = one.join(two, apart & _possible(F.col("one.traits"), F.col("two.traits"), percent)).select(F.col("one.set_id").alias("a"), F.col("two.set_id").alias("b"))
+    missed = missed.distinct().join(tried, ["a", "b"], "left_anti")
     more = _links(missed, sets, docs, n, percent)
     if not more.isEmpty():
         joined = connected_components(links.unionByName(more))
