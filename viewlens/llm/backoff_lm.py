@@ -16,7 +16,7 @@ from viewlens.llm.tables import saved
 from viewlens.llm.words import Words, mix, split_words
 
 #: Text per block of documents, and per partition of the counts. Their number grows with the text.
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 8_000_000
 
 
 def _codes(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -30,6 +30,16 @@ def _codes(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
     return codes, place >= np.arange(order)[:, None]
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest needs, after one byte that says how many."""
+    kind = np.min_scalar_type(int(counts.max(initial=0)))
+    return bytes([kind.itemsize]) + counts.astype(kind).tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, dtype=f"u{packed[0]}", offset=1).astype(np.int64)
+
+
 def _asked(words: Words, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     codes, inside = _codes(words, order)
     kinds, where, count = np.unique(codes[inside], return_inverse=True, return_counts=True)
@@ -59,22 +69,22 @@ def score_documents(docs: DataFrame, order: int = 2, backoff: float = 0.4) -> Da
         bounds = np.searchsorted(kinds >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64) * np.uint64(2**32) // np.uint64(parts))
         names = [n for n in range(parts) if bounds[n + 1] > bounds[n]]
         block = rows.column("block")[0].as_py()
-        packed = lambda x: pa.array([x[bounds[n] : bounds[n + 1]].tobytes() for n in names], pa.binary())
-        return pa.table([pa.array(names, pa.int32()), pa.array([block] * len(names), pa.int32()), packed(kinds), packed(count.astype(np.int32))], ["part", "block", "grams", "counts"])
+        packed = lambda x, pack: pa.array([pack(x[bounds[n] : bounds[n + 1]]) for n in names], pa.binary())
+        return pa.table([pa.array(names, pa.int32()), pa.array([block] * len(names), pa.int32()), packed(kinds, np.ndarray.tobytes), packed(count, _packed)], ["part", "block", "grams", "counts"])
 
     def count(rows: pa.Table) -> pa.Table:
         grams = [np.frombuffer(x, dtype=np.uint64) for x in rows.column("grams").to_pylist()]
-        counts = np.concatenate([np.frombuffer(x, dtype=np.int32) for x in rows.column("counts").to_pylist()])
+        counts = np.concatenate([_unpacked(x) for x in rows.column("counts").to_pylist()])
         _, where = np.unique(np.concatenate(grams), return_inverse=True)
         totals = np.bincount(where, weights=counts).astype(np.int64)[where]
         ends = np.cumsum([len(g) for g in grams])
-        return pa.table([rows.column("part"), rows.column("block"), pa.array([totals[e - len(g) : e].tobytes() for g, e in zip(grams, ends, strict=True)], pa.binary())], ["part", "block", "totals"])
+        return pa.table([rows.column("part"), rows.column("block"), pa.array([_packed(totals[e - len(g) : e]) for g, e in zip(grams, ends, strict=True)], pa.binary())], ["part", "block", "totals"])
 
     def score(rows: pa.Table, replies: pa.Table) -> pa.Table:
         words = split_words(rows.column("text").combine_chunks())
         kinds, where, _, inside = _asked(words, order)
         replies = replies.sort_by("part").column("totals").to_pylist()
-        totals = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x, dtype=np.int64) for x in replies)])
+        totals = np.concatenate([np.zeros(0, np.int64), *map(_unpacked, replies)])
         text = words.text_of
         # What a document says itself is taken off: an n-gram's count less its count in the text.
         _, own, times = np.unique(np.broadcast_to(text, inside.shape)[inside] * len(kinds) + where, return_inverse=True, return_counts=True)
