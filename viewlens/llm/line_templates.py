@@ -97,14 +97,14 @@ def drop_recurring_lines(docs: DataFrame, leading: int = 3, groups: int = 5, lin
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
             text, first, last, template = _templates(rows.column("text"), leading, groups, line_words, sentence_words)
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(text)), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(template.view(np.int64))], ["doc_id", "first", "last", "template"])
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(text)), pa.array((first << 32) + last), pa.array(template.view(np.int64))], ["doc_id", "pieces", "template"])
 
     known = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    filed = saved(known.mapInArrow(parse, "doc_id long, first int, last int, template long"), "lines")
-    recurring = filed.groupBy("template").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("latest")).where("holder < latest").drop("latest")
-    repeated = filed.join(recurring, "template").where("doc_id > holder").groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set(F.struct("first", "last")).alias("_repeated"))
+    filed = saved(known.mapInArrow(parse, "doc_id long, pieces long, template long"), "lines")
+    holders = filed.groupBy("template").agg(F.min("doc_id").alias("holder"))
+    repeated = filed.join(holders, "template").where("doc_id > holder").groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("pieces").alias("_repeated"))
     pieces = F.split("text", PIECE_START, -1)
-    repeats = lambda i: F.exists("_repeated", lambda r: (r["first"] <= i) & (i <= r["last"]))
+    repeats = lambda i: F.exists("_repeated", lambda r: (F.shiftright(r, 32) <= i) & (i <= r.bitwiseAND(2**32 - 1)))  # first and last piece in one number
     rest = F.filter(pieces, lambda _, i: ~repeats(i))
     return (
         docs.join(repeated, F.col("doc_id") == F.col("_doc"), "left")
