@@ -25,7 +25,7 @@ def _codes(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
     codes, running = np.zeros((order, len(place)), dtype=np.uint64), np.zeros(len(place), dtype=np.uint64)
     for n in range(order):
         running = running * np.uint64(0x9E3779B97F4A7C15)
-        running[n:] += words.hash[: len(place) - n]
+        running[n:] += words.hash[: max(len(place) - n, 0)]
         codes[n] = mix(running + np.uint64(n))
     return codes, place >= np.arange(order)[:, None]
 

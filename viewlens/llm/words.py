@@ -130,7 +130,7 @@ def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     left = words.first[1:][text] - np.arange(len(text))
     for k in range(n):
         here = np.zeros_like(code)
-        here[: len(code) - k] = words.hash[k:]
+        here[: max(len(code) - k, 0)] = words.hash[k:]
         code = code * np.uint64(_STEP) + np.where(left > k, here, np.uint64(k + 1))
     keep = left >= n
     keep[words.first[:-1][(count > 0) & (count < n)]] = True
