@@ -9,7 +9,7 @@ mode, so counts below about a thousand are exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlens.operators import metrics
@@ -60,18 +60,18 @@ def approx_viewing_quantiles(spans: DataFrame, accuracy: int = 10_000) -> DataFr
 
 
 def heavy_hitter_channels(spans: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Named channels holding at least `min_share` of all named viewer-minutes.
+    """Named channels holding at least `min_share` of all viewer-minutes, unnamed channels included.
 
     Per-channel totals are combined map-side, so each task holds one counter
     per channel it has seen (bounded by the channel catalogue, not by rows);
     the shares are then exact.
     """
-    named = spans.where(F.col("MAC_ID").isNotNull() & F.col("channel").isNotNull())
-    per_channel = named.groupBy("channel").agg(F.sum("minutes").alias("m"))
-    total = named.select(F.sum("minutes")).scalar()
+    per_channel = spans.where(F.col("MAC_ID").isNotNull()).groupBy("channel").agg(F.sum("minutes").alias("m"))
+    # One row per channel, so the window without partitions stays small.
+    share = F.col("m") / F.sum("m").over(Window.partitionBy())
     return (
-        per_channel.select("channel", (F.col("m") / total).alias("est_share"))
-        .where(F.col("est_share") >= min_share)
+        per_channel.select("channel", share.alias("est_share"))
+        .where(F.col("channel").isNotNull() & (F.col("est_share") >= min_share))
     )
 
 

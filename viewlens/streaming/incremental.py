@@ -156,9 +156,14 @@ class TimelineStore:
         spans = timeline.day_spans(self._intervals_between(kept, lo, hi), self.rules)
         # One row per affected date: bounded by the length of the span.
         spans = spans.join(F.broadcast(dates), "date")
+        # A date is replaced only if rows are written for it, so each affected date gets a
+        # marker row, which `published` leaves out: a date that lost all its rows ends up empty.
+        markers = dates.select("date", F.lit(True).alias("_marker"))
         for name, build in outputs.items():
             (
                 build(spans)
+                .withColumn("_marker", F.lit(False))
+                .unionByName(markers, allowMissingColumns=True)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("date")
@@ -223,4 +228,4 @@ class TimelineStore:
         )
 
     def published(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}")
+        return self.spark.read.parquet(f"{self.root}/{name}").where(~F.col("_marker")).drop("_marker")
