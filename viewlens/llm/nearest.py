@@ -145,12 +145,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
     held = saved(vectors.mapInArrow(file, filed), "lists")
     asked = saved(queries.mapInArrow(probe, filed), "probes")
     parts = lambda x, name: x.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias(name))
-    grid = parts(held, "v_parts").join(parts(asked, "q_parts"), "list")  # a row for each list
+    grid = parts(held, "v_parts").join(parts(asked, "q_parts"), "list")  # a row for each list: at most an eighth of SAMPLE_ROWS
 
     def dealt(x: DataFrame, own: str, other: str) -> DataFrame:
         """Each row's place in its list's grid of parts: one part on its own side, all on the other."""
         part = F.pmod(F.xxhash64("vec_id", "embedding"), F.col(f"{own}_parts")).cast("int")
-        return x.join(grid, "list").select("list", part.alias(f"{own}_part"), F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"), "vec_id", "embedding")
+        return x.join(F.broadcast(grid), "list").select("list", part.alias(f"{own}_part"), F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"), "vec_id", "embedding")
 
     key = ["list", "v_part", "q_part"]
     near = dealt(held, "v", "q").groupBy(key).cogroup(dealt(asked, "q", "v").groupBy(key)).applyInArrow(compare, "query_id long, vec_id long, score double")
