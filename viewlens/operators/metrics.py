@@ -9,6 +9,8 @@ counts distinct viewer-minutes. None of these needs the grid itself.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -417,3 +419,55 @@ def program_reach(spans: DataFrame) -> DataFrame:
             "trp",
         )
     )
+
+
+def daypart_reach(daypart_spans: DataFrame) -> DataFrame:
+    """Viewers of each named channel per date and daypart, and their share of the day's viewers.
+
+    Takes spans cut every six hours. All dayparts of a date share one denominator, the boxes
+    seen on that date; one rollup counts both levels, so the timeline is built once.
+    """
+    hour = F.floor((F.col("span_start") % 86400) / 3600)
+    levels = (
+        daypart_spans.select(
+            "MAC_ID",
+            epoch_date("span_start").alias("view_date"),
+            F.struct("channel", daypart(hour).alias("daypart")).alias("slot"),
+        )
+        .rollup("view_date", "slot")
+        .agg(F.count_distinct("MAC_ID").alias("viewers"), F.grouping_id().alias("level"))
+        .where(F.col("level") < 3)
+    )
+    of_day = F.max(F.when(F.col("level") == 1, F.col("viewers"))).over(Window.partitionBy("view_date"))
+    return (
+        levels.withColumn("total_viewers", of_day)
+        .where((F.col("level") == 0) & F.col("slot.channel").isNotNull())
+        .select(
+            "slot.channel",
+            "view_date",
+            "slot.daypart",
+            "viewers",
+            F.when(F.col("total_viewers") > 0, F.col("viewers") / F.col("total_viewers")).alias("reach"),
+        )
+    )
+
+
+def channel_loyalty(spans: DataFrame, first_date: dt.date) -> DataFrame:
+    """Share of each named channel's viewers who also watched it on the date before.
+
+    `first_date`, where the span begins, has no date before it and gives no rows. A channel
+    that only the NULL box watched has no viewers and a NULL loyalty. The window holds one row
+    per date that a box watched a channel.
+    """
+    watched = spans.where(F.col("channel").isNotNull()).select("channel", "MAC_ID", "date").distinct()
+    before = F.lag("date").over(Window.partitionBy("channel", "MAC_ID").orderBy("date"))
+    returning = F.col("MAC_ID").isNotNull() & (F.date_add("before", 1) == F.col("date"))
+    counts = (
+        watched.withColumn("before", before)
+        .where(F.col("date") > F.lit(first_date))
+        .groupBy("channel", F.col("date").alias("view_date"))
+        .agg(F.count("MAC_ID").alias("viewers"), F.count_if(returning).alias("returning_viewers"))
+    )
+    return counts.withColumn(
+        "loyalty", F.when(F.col("viewers") > 0, F.col("returning_viewers") / F.col("viewers"))
+    )

@@ -168,6 +168,17 @@ def channel_daypart_hours(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.channel_daypart_hours(timeline.cut_spans(intervals, SIX_HOURS))
 
 
+def daypart_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Reach of each channel per date and part of the day, for daypart planning."""
+    events, _ = _inputs(spark, folder)
+    return metrics.daypart_reach(timeline.cut_spans(timeline.state_intervals(events), SIX_HOURS))
+
+
+def channel_loyalty(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each channel's viewers who came back from the date before."""
+    return metrics.channel_loyalty(spans_for(spark, folder), DEFAULT_RULES.span_start.date())
+
+
 def satellite_share(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.satellite_share(spans_for(spark, folder))
 
