@@ -5,8 +5,9 @@ Below that, fields that vary are generalised: words with digits always, and in e
 templates of the line one interleaved group of the remaining positions. Two lines that differ
 in a few fields of one group share a template, whatever stands in those fields. Passages can
 also recur in the middle of longer lines, so each sentence of a line is filed too, with only
-its words with digits generalised. A template that occurs in several documents is kept in the
-first of them only.
+its words with digits generalised, and long sentences also in overlapping stretches, which
+begin and end at words chosen by what stands around them. A template that occurs in several
+documents is kept in the first of them only.
 """
 
 from __future__ import annotations
@@ -15,24 +16,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlens.llm.tables import saved
 from viewlens.llm.words import mix, slices, split_words, text_bytes
 
-#: Where a text is cut into pieces: after a line feed, and after the space that ends a sentence.
-PIECE_START = r"(?<=\n)|(?<=[.!?] )"
+#: Sentences with more words are also filed in stretches.
+LONG_SENTENCE = 24
+#: A stretch can begin at a word whose hash is the least among so many words on either side.
+STRETCH_RADIUS = 4
 
 
-def _piece_starts(data: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Whether a piece other than the first of its text starts at each byte (see PIECE_START)."""
+def _piece_bounds(data: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Where the lines and sentences of the texts begin, and where the last one ends. They begin
+    after a line feed and after the space behind a full stop, question or exclamation mark."""
     starts = np.zeros(len(data) + 1, dtype=bool)
     starts[1:] = data == 10
     starts[2:] |= (data[1:] == 32) & np.isin(data[:-1], [33, 46, 63])
-    starts[first] = False
-    starts[first[:-1][np.diff(first) > 0] + 1] &= data[first[:-1][np.diff(first) > 0]] == 10
-    return starts
+    starts[first] = True
+    return np.flatnonzero(starts)
 
 
 def _running(values: np.ndarray) -> np.ndarray:
@@ -44,73 +48,118 @@ def _starts(labels: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(np.diff(labels)) + 1, [len(labels)]]) if len(labels) else np.zeros(1, dtype=np.int64)
 
 
+def _stretch_starts(word: np.ndarray) -> np.ndarray:
+    """Whether a stretch can begin at each word. Equal passages have equal starts inside."""
+    code = mix(word + np.append(word[1:], np.uint64(0)) * np.uint64(3))
+    least = np.ones(len(code), dtype=bool)
+    for k in range(1, STRETCH_RADIUS + 1):
+        least[k:] &= code[k:] < code[:-k]
+        least[:-k] &= code[:-k] <= code[k:]
+    return least
+
+
 def _templates(texts: pa.Array, leading: int, groups: int, line_words: int, sentence_words: int) -> list[np.ndarray]:
-    """(text, first piece, last piece, template) of every template of the texts' lines and sentences."""
+    """(text, first byte, end, template) of every template of the texts' lines, sentences and stretches."""
     words = split_words(texts)
     _, first = text_bytes(texts)
     text = words.text_of
-    piece = np.cumsum(_piece_starts(words.data, first))
-    own = piece[words.start] - piece[first[:-1]][text]
-    line = np.cumsum(words.data == 10)[words.start] + text  # differs between neighbouring lines and texts
+    if not len(text):
+        return [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64)]
+    bounds = _piece_bounds(words.data, first)
+    piece = np.searchsorted(bounds, words.start, side="right")
+    sentences = _starts(piece)
+    lines = _starts(np.cumsum(words.data == 10)[words.start] + text)  # differs between neighbouring lines and texts
+    # What goes with each word: the space up to the next, or to the edges of its line or sentence.
+    low, high = words.start.copy(), np.append(words.start[1:], len(words.data))
+    low[sentences[:-1]] = bounds[piece[sentences[:-1]] - 1]
+    high[sentences[1:] - 1] = bounds[piece[sentences[1:] - 1]]
     digits = _running(((words.data >= 48) & (words.data <= 57)).astype(np.int64))
     word = np.where(digits[words.end] > digits[words.start], np.uint64(1), words.hash)
     out = []
 
-    def file(at: np.ndarray, least: int, fields: int, skip_whole: np.ndarray | None = None) -> None:
-        start, end = at[:-1], at[1:]
-        count = end - start
-        place = np.arange(len(word)) - np.repeat(start, count)
-        part = mix(word + mix(place.astype(np.uint64)))
-        whole = np.diff(_running(part)[at])
-        long = count >= least
-        if skip_whole is not None:
-            long &= ~skip_whole
-        keep = lambda chosen, code: out.append((text[start][chosen], own[start][chosen], own[end - 1][chosen], mix(code)[chosen]))
-        keep(long, whole + count.astype(np.uint64))
-        for g in range(fields):
-            field = (place >= leading) & (place % fields == g)
-            free = np.diff(_running(field.astype(np.int64))[at])
-            code = whole - np.diff(_running(np.where(field, part, np.uint64(0)))[at])
-            keep(long & (free > 0) & (free * fields <= count), code + mix(count.astype(np.uint64) * np.uint64(fields) + np.uint64(g)))
-
-    if len(word):
-        lines = _starts(line)
-        sentences = _starts(own + text * (int(own.max()) + 1))
-        file(lines, line_words, groups)
-        alone = np.isin(sentences[:-1], lines) & np.isin(sentences[1:], lines)
-        file(sentences, sentence_words, 0, alone)
-    return [np.concatenate(x) for x in zip(*out, strict=True)] if out else [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64)]
+    def keep(start: np.ndarray, end: np.ndarray, code: np.ndarray) -> None:
+        origin = first[text[start]]
+        out.append((text[start], low[start] - origin, high[end - 1] - origin, mix(code)))
+
+    def parts(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each word since the last start in `at`, and its share in the hash."""
+        place = np.arange(len(word)) - np.repeat(at[:-1], np.diff(at))
+        return place, mix(word + mix(place.astype(np.uint64)))
+
+    count = np.diff(lines)
+    place, part = parts(lines)
+    whole = np.diff(_running(part)[lines])
+    long = count >= line_words
+    keep(lines[:-1][long], lines[1:][long], (whole + count.astype(np.uint64))[long])
+    for g in range(groups):
+        field = (place >= leading) & (place % groups == g)
+        free = np.diff(_running(field.astype(np.int64))[lines])
+        code = whole - np.diff(_running(np.where(field, part, np.uint64(0)))[lines])
+        chosen = long & (free > 0) & (free * groups <= count)
+        keep(lines[:-1][chosen], lines[1:][chosen], (code + mix(count.astype(np.uint64) * np.uint64(groups) + np.uint64(g)))[chosen])
+
+    count = np.diff(sentences)
+    whole = np.diff(_running(parts(sentences)[1])[sentences])
+    alone = np.isin(sentences[:-1], lines) & np.isin(sentences[1:], lines)
+    chosen = (count >= sentence_words) & ~alone
+    keep(sentences[:-1][chosen], sentences[1:][chosen], (whole + count.astype(np.uint64))[chosen])
+
+    begins = _stretch_starts(word) & np.repeat(count > LONG_SENTENCE, count)
+    begins[sentences[:-1]] = True
+    halves = np.append(np.flatnonzero(begins), len(word))
+    half = np.diff(_running(parts(halves)[1])[halves])
+    start, end = halves[:-2], halves[2:]
+    chosen = (piece[start] == piece[end - 1]) & (end - start >= sentence_words)
+    keep(start[chosen], end[chosen], (half[:-1] * np.uint64(3) + half[1:] + (end - start).astype(np.uint64))[chosen])
+    return [np.concatenate(x) for x in zip(*out, strict=True)]
+
+
+def _without(texts: pa.Array, ranges: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The texts without some ranges of bytes, their numbers of lines and sentences, and how many of these lost text."""
+    data, first = text_bytes(texts)
+    bounds = _piece_bounds(data, first)
+    owner = np.searchsorted(first, bounds[:-1], side="right") - 1
+    held = pc.fill_null(pc.list_value_length(ranges), 0).to_numpy(zero_copy_only=False)
+    origin = np.repeat(first[:-1], held)
+    packed = ranges.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    change = np.bincount(origin + (packed >> 32), minlength=len(data) + 1) - np.bincount(origin + (packed & (2**32 - 1)), minlength=len(data) + 1)
+    gone = np.cumsum(change)[:-1] > 0
+    lost = np.diff(_running(gone.astype(np.int64))[bounds]) > 0
+    offsets = _running((~gone).astype(np.int64))[first]
+    rest = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data[~gone])).cast(pa.string())
+    text = pc.if_else(pa.array(held > 0), pc.utf8_rtrim(rest, characters=" "), texts)
+    return text, np.bincount(owner, minlength=len(texts)), np.bincount(owner[lost], minlength=len(texts))
 
 
 def drop_recurring_lines(docs: DataFrame, leading: int = 3, groups: int = 5, line_words: int = 5, sentence_words: int = 8) -> DataFrame:
-    """Drop every line or sentence whose template occurs in a document with a smaller doc_id.
+    """Drop every line, sentence or stretch whose template occurs in a document with a smaller doc_id.
 
     Returns the columns of `docs` (doc_id, text and any others) with the remaining text, plus
-    n_pieces (lines and sentences of the text) and n_dropped. Words lie between white space and
-    ignore the case of A-Z. Lines under `line_words` and sentences under `sentence_words` words
-    always stay, since they recur by chance. At most one in `groups` words of a line is open to
-    variation at a time, besides words with digits. What recurs only inside one document stays.
-    A null text stays null with no pieces; rows with a null doc_id neither lose lines nor cause
-    losses. Rows that share a doc_id count as one document.
+    n_pieces (lines and sentences of the text) and n_dropped (those that lost text). Words lie
+    between white space and ignore the case of A-Z. Lines under `line_words` and sentences and
+    stretches under `sentence_words` words always stay, since they recur by chance. At most one
+    in `groups` words of a line is open to variation at a time, besides words with digits. What
+    recurs only inside one document stays. A null text stays null with no pieces; rows with a
+    null doc_id neither lose lines nor cause losses. Rows that share a doc_id count as one document.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
-            text, first, last, template = _templates(rows.column("text"), leading, groups, line_words, sentence_words)
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(text)), pa.array((first << 32) + last), pa.array(template.view(np.int64))], ["doc_id", "pieces", "template"])
+            text, start, end, template = _templates(rows.column("text"), leading, groups, line_words, sentence_words)
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(text)), pa.array((start << 32) + end), pa.array(template.view(np.int64))], ["doc_id", "bytes", "template"])
 
-    known = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    filed = saved(known.mapInArrow(parse, "doc_id long, pieces long, template long"), "lines")
+    docs = docs.drop("n_pieces", "n_dropped").withColumn("text", F.col("text").cast("string"))
+    known = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    filed = saved(known.mapInArrow(parse, "doc_id long, bytes long, template long"), "lines")
     holders = filed.groupBy("template").agg(F.min("doc_id").alias("holder"))
-    repeated = filed.join(holders, "template").where("doc_id > holder").groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("pieces").alias("_repeated"))
-    pieces = F.split("text", PIECE_START, -1)
-    repeats = lambda i: F.exists("_repeated", lambda r: (F.shiftright(r, 32) <= i) & (i <= r.bitwiseAND(2**32 - 1)))  # first and last piece in one number
-    rest = F.filter(pieces, lambda _, i: ~repeats(i))
-    return (
-        docs.join(repeated, F.col("doc_id") == F.col("_doc"), "left")
-        .withColumn("_rest", F.when(F.col("_repeated").isNotNull(), rest))
-        .withColumn("n_pieces", F.when(F.col("text").isNull(), 0).otherwise(F.size(pieces)).cast("long"))
-        .withColumn("n_dropped", F.coalesce(F.col("n_pieces") - F.size("_rest"), F.lit(0)).cast("long"))
-        .withColumn("text", F.when(F.col("_rest").isNull(), F.col("text")).otherwise(F.rtrim(F.array_join("_rest", ""))))
-        .drop("_doc", "_repeated", "_rest")
-    )
+    repeated = filed.join(holders, "template").where("doc_id > holder").groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("bytes").alias("_repeated"))
+    names = [*docs.columns, "n_pieces", "n_dropped"]
+
+    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches):
+            text, n_pieces, n_dropped = _without(rows.column("text"), rows.column("_repeated"))
+            columns = [text if name == "text" else rows.column(name) for name in names[:-2]]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(n_pieces), pa.array(n_dropped)], names)
+
+    marked = docs.join(repeated, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    return marked.mapInArrow(drop, docs.withColumns({n: F.lit(None).cast("long") for n in names[-2:]}).schema)
