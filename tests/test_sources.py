@@ -1,13 +1,15 @@
 """Round trips and malformed input for the file and upload readers."""
 
 import json
+from datetime import datetime
 
 import pytest
 
 from viewlens.session import run_dir
 from viewlens.sources import documents as docs
 from viewlens.sources import files
-from viewlens.sources.tables import EVENT_DOCUMENTS_SCHEMA, TUNE_EVENTS_SCHEMA
+from viewlens.sources.tables import EVENT_DOCUMENTS_SCHEMA, TUNE_EVENTS_SCHEMA, WAREHOUSE_SCHEMA
+from viewlens.sources.warehouse import Warehouse
 
 EVENT = {
     "mac": "m1", "eventdate": "2024-01-01", "eventtime": "10:00:00", "chname": "News",
@@ -21,17 +23,25 @@ def _uploads(spark, bodies):
     return spark.createDataFrame(rows, EVENT_DOCUMENTS_SCHEMA)
 
 
+def events(uploads):
+    return docs.events_of(docs.parse_uploads(uploads))
+
+
+def rejects(uploads):
+    return docs.rejects_of(docs.parse_uploads(uploads))
+
+
 def test_any_key_name_and_field_rules(spark):
     missing = {k: v for k, v in EVENT.items() if k != "sat"}
     extra = dict(EVENT, fw="1.2", ts=1704103200)
     # Made-up upload bodies: odd key names, a missing field, an extra field, a numeric ts.
     body = json.dumps({"k1": [EVENT], "2024-01-01": [missing, extra], "grp 2": [], "nulls": [None, 5]})
-    rows = docs.flatten_event_documents(_uploads(spark, [body])).collect()
+    rows = events(_uploads(spark, [body])).collect()
     assert sorted(r.batch_key for r in rows) == ["2024-01-01", "2024-01-01", "k1"]
     by_ts = {(r.batch_key, r.sat, r.ts) for r in rows}
     assert ("2024-01-01", None, "1704103200") in by_ts
     assert all(r.mac == "m1" for r in rows)
-    assert docs.ingest_rejects(_uploads(spark, [body])).count() == 0
+    assert rejects(_uploads(spark, [body])).count() == 0
 
 
 def test_rejects(spark):
@@ -42,17 +52,62 @@ def test_rejects(spark):
         json.dumps([EVENT]),  # a bare array
         "{}",
     ]
-    rejects = {(r.doc_id, r.batch_key, r.reason) for r in docs.ingest_rejects(_uploads(spark, bodies)).collect()}
-    assert rejects == {
+    found = {(r.doc_id, r.batch_key, r.reason) for r in rejects(_uploads(spark, bodies)).collect()}
+    assert found == {
         (0, "s", "not_array"), (0, "o", "not_array"), (0, "n", "not_array"),
         (1, None, "unparseable"), (2, None, "not_object"), (3, None, "empty"),
     }
-    assert docs.flatten_event_documents(_uploads(spark, bodies)).count() == 1
+    assert events(_uploads(spark, bodies)).count() == 1
+
+
+def test_repeated_names_number_text_and_trailing_text(spark):
+    # Made-up bodies: a repeated field and key, numbers in several notations, half a surrogate pair.
+    bodies = [
+        '{"a": [{"mac": "m1", "fw": 1, "fw": 2, "ts": 1.50, "code": 1e5}], "a": [{"mac": "\\ud83d"}]}',
+        '{"a": [{"mac": "m1"}]} {"b": []}',
+        '{"a": [{"mac": {"x": [1.0, "y", null]}, "ts": true}]}',
+        None,
+    ]
+    uploads = _uploads(spark, bodies)
+    assert {(r.doc_id, r.mac, r.ts, r.code) for r in events(uploads).collect()} == {
+        (0, "m1", "1.50", "1e5"), (0, "?", None, None), (2, '{"x":[1.0,"y",null]}', "true", None),
+    }
+    assert {(r.doc_id, r.reason) for r in rejects(uploads).collect()} == {(1, "unparseable"), (3, "unparseable")}
+
+
+def test_upload_over_128_mib(spark):
+    from pyspark.sql import functions as F
+
+    event, n = json.dumps(EVENT), 650_000
+    body = F.concat(F.lit('{"a": ['), F.repeat(F.lit(event + ","), n), F.lit(event + "]}"))
+    uploads = spark.range(1).select(F.col("id").alias("doc_id"), F.lit("f").alias("file_name"), body.alias("body"))
+    assert len(event) * n > 2**27
+    assert events(uploads).where("mac = 'm1'").count() == n + 1
+
+
+def test_stopped_load_stays_unseen_and_is_added_once(spark, monkeypatch):
+    table = Warehouse(spark, run_dir(spark, "warehouse-test"))
+    row = lambda mac: spark.createDataFrame([(mac, datetime(2024, 1, 1), *[None] * 10)], WAREHOUSE_SCHEMA)
+    boxes = lambda: sorted(r.MAC_ID for r in table.read().collect())
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    table.create_from(row("m1").union(row("m1")))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(table, "_record", stop)
+        table.append_once(row("m2"), "20240101")
+    assert boxes() == ["m1", "m1"]
+    table.merge(row("m3"))
+    assert boxes() == ["m1", "m3"]
+    assert table.append_once(row("m2"), "20240101")
+    assert not table.append_once(row("m2"), "20240101")
+    assert boxes() == ["m1", "m2", "m3"]
 
 
 def test_no_events_raises(spark):
     with pytest.raises(ValueError):
-        docs.require_rows(docs.flatten_event_documents(_uploads(spark, ["{}"])))
+        docs.require_rows(events(_uploads(spark, ["{}"])))
 
 
 def test_tsv_round_trip_keeps_nulls_blanks_and_spaces(spark):
@@ -60,6 +115,7 @@ def test_tsv_round_trip_keeps_nulls_blanks_and_spaces(spark):
     rows = [
         ("m1", None, "", " lead", "trail ", "two  spaces", "tab\there", "line\nbreak", 'quote"d', "Ünïcødé", "f"),
         (None, "", None, "", "\\", ",", "'", "#", " ", "  ", "f"),
+        ("\\N", "\\\\N", "N", "a\\N", "\\n", "\\N\n", "\\N ", None, "NULL", "null", "f"),
     ]
     df = spark.createDataFrame(rows, TUNE_EVENTS_SCHEMA)
     path = run_dir(spark, "tsv-test")
@@ -98,8 +154,8 @@ def test_upload_files_read_whole(spark):
         fh.write(json.dumps({"batch_1": [EVENT]})[:30])
     uploads = docs.documents_from_files(spark, [f"{folder}/events_20240101.json", f"{folder}/events_20240102.json"])
     assert uploads.count() == 2
-    assert docs.flatten_event_documents(uploads).count() == 3
-    assert [r.reason for r in docs.ingest_rejects(uploads).collect()] == ["unparseable"]
+    assert events(uploads).count() == 3
+    assert [r.reason for r in rejects(uploads).collect()] == ["unparseable"]
 
 
 def test_named_tables(spark, data_dir):

@@ -46,14 +46,14 @@ def flatten_event_documents(spark: SparkSession, folder: str) -> DataFrame:
     no upload yields an event."""
     uploads = tables.event_documents(spark, folder)
     out = run_dir(spark, "flatten_event_documents")
-    docs.ingest_rejects(uploads).write.mode("overwrite").parquet(f"{out}/rejects")
-    rows = docs.flatten_event_documents(uploads)
-    rows.write.mode("overwrite").parquet(f"{out}/events")
-    return docs.require_rows(spark.read.parquet(f"{out}/events"))
+    docs.parse_uploads(uploads).write.mode("overwrite").parquet(f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed")
+    docs.rejects_of(parsed).write.mode("overwrite").parquet(f"{out}/rejects")
+    return docs.require_rows(docs.events_of(parsed))
 
 
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return docs.ingest_rejects(tables.event_documents(spark, folder))
+    return docs.rejects_of(docs.parse_uploads(tables.event_documents(spark, folder)))
 
 
 # --- files ----------------------------------------------------------------

@@ -2,7 +2,8 @@
 
 Tab-separated files round-trip exactly: NULL is written as the marker `\\N`, an
 empty string as a quoted empty field, outer spaces are kept and fields holding
-tabs, quotes or line breaks are quoted (read back with `multiLine`).
+tabs, quotes or line breaks are quoted (read back with `multiLine`). A text that
+looks like the NULL marker gets one more backslash in the file.
 """
 
 from __future__ import annotations
@@ -31,9 +32,15 @@ TSV_OPTIONS = {
 TSV_READ_OPTIONS = {**TSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": ""}
 
 
+def _each_text(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    quoted = lambda name: F.col("`" + name.replace("`", "``") + "`")
+    return df.select(*[F.regexp_replace(quoted(c), pattern, replacement).alias(c) if c in texts else quoted(c) for c in df.columns])
+
+
 def write_tsv(df: DataFrame, path: str) -> None:
     """Replace the folder at `path` with `df` as tab-separated text with a header."""
-    df.write.mode("overwrite").options(**TSV_OPTIONS).csv(path)
+    _each_text(df, r"\A(\\+N)\z", r"\\$1").write.mode("overwrite").options(**TSV_OPTIONS).csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -44,10 +51,11 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     `schema` when one is given.
     """
     reader = spark.read.options(**TSV_READ_OPTIONS)
+    plain = lambda df: _each_text(df, r"\A\\(\\+N)\z", "$1")
     if schema is None:
-        return reader.option("inferSchema", "false").csv(path)
+        return plain(reader.option("inferSchema", "false").csv(path))
     try:
-        return reader.option("enforceSchema", "false").schema(schema).csv(path)
+        return plain(reader.option("enforceSchema", "false").schema(schema).csv(path))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)

@@ -59,9 +59,10 @@ def stream_ingest_documents(spark: SparkSession, landing: str, out: str) -> Data
     """Flatten uploads as they land; events and rejects are appended per batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("doc_id", "file_name", "body")
-        docs.flatten_event_documents(batch).write.mode("overwrite").parquet(f"{out}/events/batch={batch_id}")
-        docs.ingest_rejects(batch).write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}")
+        parsed = docs.parse_uploads(batch).persist()
+        docs.events_of(parsed).write.mode("overwrite").parquet(f"{out}/events/batch={batch_id}")
+        docs.rejects_of(parsed).write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}")
+        parsed.unpersist()
 
     _run(_stream(spark, landing, EVENT_DOCUMENTS_SCHEMA), f"{out}/_checkpoint", handle)
     return spark.read.parquet(f"{out}/events").drop("batch")
