@@ -142,17 +142,28 @@ def _possible(one: Column, two: Column, percent: int) -> Column:
     return (100 * small >= percent * large) & (differing * (100 + percent) <= (small + large) * (100 - percent))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Similar pairs among the candidate `pairs(a, b)` of set ids."""
+def _possible_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The candidate `pairs(a, b)` of set ids that can be similar, with a document of each set."""
     one, two = (sets.select(F.col("set_id").alias(x), F.col("doc").alias(f"doc_{x}"), F.col("traits").alias(f"traits_{x}")) for x in "ab")
     possible = _possible(F.col("traits_a"), F.col("traits_b"), percent)
-    near = saved(pairs.join(one, "a").join(two, "b").where(possible).select("a", "b", "doc_a", "doc_b"), "pairs")
+    return saved(pairs.join(one, "a").join(two, "b").where(possible).select("a", "b", "doc_a", "doc_b"), "pairs")
+
+
+def _links(near: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Similar pairs among `near(a, b, doc_a, doc_b)`."""
     involved = near.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct()
     texts = saved(docs.select("doc_id", "text").join(involved, "doc_id"), "texts")
     named = lambda x: texts.select(F.col("doc_id").alias(f"doc_{x}"), F.col("text").alias(f"text_{x}"))
     return saved(_compared(near.join(named("a"), "doc_a").join(named("b"), "doc_b"), n, percent).distinct(), "links")
 
 
+def _apart(near: DataFrame, joined: DataFrame) -> DataFrame:
+    """The pairs of `near` that lie in different components of `joined(node, component)`."""
+    one, two = (joined.select(F.col("node").alias(x), F.col("component").alias(f"in_{x}")) for x in "ab")
+    placed = near.join(one, "a", "left").join(two, "b", "left")
+    return placed.where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select(near.columns)
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of n-word shingles have a Jaccard similarity of percent/100 or more.
 
@@ -163,9 +174,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     text has none and is linked with nothing. Rows with a null doc_id count as documents; the
     smallest known doc_id names their component, null if there is none.
 
-    Copies of a text stand for one set. Each signature first links its sets with the smallest
-    of them; a second pass compares sets that share a signature and are still apart, so no
-    link that joins two components is missed.
+    Copies of a text stand for one set. Each signature first pairs its sets with the smallest
+    of them. Of a set's pairs one is compared at first, and the others only if that left them
+    apart. A last pass compares all sets that share a signature and are still apart, so no link
+    that joins two components is missed.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     described = saved(_described(docs, n), "sets")
@@ -173,8 +185,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     lowest = F.min("set_id").over(Window.partitionBy("signature").orderBy("set_id"))
     groups = saved(_signed(docs, n, percent).withColumn("low", lowest).where("set_id != low").distinct(), "groups")
     tried = groups.select(F.col("low").alias("a"), F.col("set_id").alias("b")).distinct()
-    links = _links(tried, sets, docs, n, percent)
+    near = _possible_pairs(tried, sets, percent)
+    nearest = near.groupBy("b").agg(F.min(F.struct("a", "doc_a", "doc_b")).alias("pair")).select("pair.a", "b", "pair.doc_a", "pair.doc_b")
+    links = _links(saved(nearest, "pairs"), docs, n, percent)
     joined = connected_components(links)
+    others = saved(_apart(near, joined), "pairs")
+    if not others.isEmpty():
+        links = links.unionByName(_links(others, docs, n, percent))
+        joined = connected_components(links)
 
     members = groups.select("signature", "set_id").unionByName(groups.select("signature", F.col("low").alias("set_id")).distinct())
     members = members.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
@@ -185,7 +203,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     apart = (F.col("one.signature") == F.col("two.signature")) & (F.col("one.set_id") < F.col("two.set_id")) & (F.col("one.component") != F.col("two.component"))
     missed = one.join(two, apart & _possible(F.col("one.traits"), F.col("two.traits"), percent)).select(F.col("one.set_id").alias("a"), F.col("two.set_id").alias("b"))
     missed = missed.distinct().join(tried, ["a", "b"], "left_anti")
-    more = _links(missed, sets, docs, n, percent)
+    more = _links(_possible_pairs(missed, sets, percent), docs, n, percent)
     if not more.isEmpty():
         joined = connected_components(links.unionByName(more))
 
