@@ -15,7 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are worked on in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
+#: Words that begin within this many bytes are hashed at once.
+HASHED_BYTES = 500_000
 #: A text's place in its slice takes 12 of the 64 bits of a shingle's sort key.
 SLICE_TEXTS = 4096
 SET_BITS = np.uint64(52)
@@ -38,7 +40,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 def _powers_to(base: int, n: int) -> np.ndarray:
-    return _powers(base, max(2 * SLICE_BYTES, 1 << n.bit_length()))[:n]
+    return _powers(base, max(2 * HASHED_BYTES, 1 << n.bit_length()))[:n]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -73,6 +75,19 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
 
 def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each data[start:end]."""
+    if len(data) <= HASHED_BYTES:
+        return _hash_spans(data, start, end)
+    out = np.zeros(len(start), dtype=np.uint64)
+    stretch = start // HASHED_BYTES
+    order = np.argsort(stretch, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(stretch[order])) + 1):
+        if len(own):
+            low, high = start[own].min(), end[own].max()
+            out[own] = _hash_spans(data[low:high], start[own] - low, end[own] - low)
+    return out
+
+
+def _hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     running = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODES[data] * _powers_to(_STEP, len(data)), out=running[1:])
     # An odd factor can be undone modulo 2**64, which makes the sum independent of its place.
