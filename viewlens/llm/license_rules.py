@@ -35,12 +35,12 @@ NAMES = {
     "bsd": ("bsd", "(?:new |revised |simplified |modified )?bsd(?: style)?"),
     "bsd-2-clause": ("bsd", "(?:bsd (?:2|two) clause|(?:2|two) clause bsd|freebsd)"),
     "bsd-3-clause": ("bsd", "(?:bsd (?:3|three) clause|(?:3|three) clause bsd)"),
-    "cc-by": ("cc by|creative commons", f"{_CC} (?:by|attribution)(?: [1-4] 0)?(?: international| unported)?"),
-    "cc-by-nc": ("cc by|creative commons", f"{_CC} (?:by nc|attribution non ?commercial)(?: [1-4] 0)?"),
-    "cc-by-nc-nd": ("cc by|creative commons", f"{_CC} (?:by nc nd|attribution non ?commercial no ?deriv[a-z]*)(?: [1-4] 0)?"),
-    "cc-by-nc-sa": ("cc by|creative commons", f"{_CC} (?:by nc sa|attribution non ?commercial share ?alike)(?: [1-4] 0)?"),
-    "cc-by-nd": ("cc by|creative commons", f"{_CC} (?:by nd|attribution no ?deriv[a-z]*)(?: [1-4] 0)?"),
-    "cc-by-sa": ("cc by|creative commons", f"{_CC} (?:by sa|attribution share ?alike)(?: [1-4] 0)?"),
+    "cc-by": ("cc by|cc attribution|creative commons", f"{_CC} (?:by|attribution)(?: [1-4] 0)?(?: international| unported)?"),
+    "cc-by-nc": ("cc by|cc attribution|creative commons", f"{_CC} (?:by nc|attribution non ?commercial)(?: [1-4] 0)?"),
+    "cc-by-nc-nd": ("cc by|cc attribution|creative commons", f"{_CC} (?:by nc nd|attribution non ?commercial no ?deriv[a-z]*)(?: [1-4] 0)?"),
+    "cc-by-nc-sa": ("cc by|cc attribution|creative commons", f"{_CC} (?:by nc sa|attribution non ?commercial share ?alike)(?: [1-4] 0)?"),
+    "cc-by-nd": ("cc by|cc attribution|creative commons", f"{_CC} (?:by nd|attribution no ?deriv[a-z]*)(?: [1-4] 0)?"),
+    "cc-by-sa": ("cc by|cc attribution|creative commons", f"{_CC} (?:by sa|attribution share ?alike)(?: [1-4] 0)?"),
     "cc0": ("cc0|cc zero|commons zero", "(?:cc0|cc zero|creative commons zero)(?: 1 0)?(?: universal)?"),
     "cddl": ("common development", "common development and distribution"),
     "cecill": ("cecill", "cecill(?: [abc])?"),
@@ -55,7 +55,7 @@ NAMES = {
     "isc": ("isc", "isc"),
     "lgpl": ("lgpl|lesser general|library general", "(?:gnu )?(?:lgpl|(?:lesser|library) general public(?: licen[sc]e)?)(?: (?:version |v ?)?[23](?: [01])?)?"),
     "lppl": ("latex", "latex project public"),
-    "mit": ("mit", "(?:mit|expat|mit x11)"),
+    "mit": ("mit|expat", "(?:mit|expat|mit x11)"),
     "mpl": ("mozilla", "mozilla public(?: licen[sc]e)?(?: (?:version |v ?)?[12](?: [01])?)?"),
     "ms-pl": ("microsoft", "microsoft (?:public|reciprocal|limited public)"),
     "ncsa": ("ncsa", "(?:university of illinois )?ncsa(?: open source)?"),
@@ -73,7 +73,7 @@ NAMES = {
     "vim": ("vim", "vim"),
     "w3c": ("w3c", "w3c(?: software)?"),
     "wtfpl": ("wtfpl", "wtfpl"),
-    "zlib": ("zlib", "(?:zlib|libpng|zlib libpng)"),
+    "zlib": ("zlib|libpng", "(?:zlib|libpng|zlib libpng)"),
     "zpl": ("zope", f"zope public{_V2}?"),
 }
 
@@ -96,7 +96,7 @@ NOTICES = (
     LicenseRule("creative commons", "(?:under|with) a creative commons licen[sc]e", "creative-commons", 10, 0.7),
     LicenseRule("copyright", "copyright (?:c )?(?:by )?(?:19|20)[0-9][0-9]", "copyright", 10, 0.6),
     LicenseRule("copyright", "copyright(?:ed)? (?:c )?(?:by|material|notice|holders?|owners?)", "copyright", 10, 0.5),
-    LicenseRule("without permission", "(?:reproduced|copied|distributed|republished) without (?:prior |written )*permission", "reserved", 20, 0.7),
+    LicenseRule("permission", "(?:reproduced|copied|distributed|republished) without (?:prior |written )*permission", "reserved", 20, 0.7),
     LicenseRule("rights reserved", "(?:some|no) rights reserved", "some-rights-reserved", 20, 0.6),
     LicenseRule("proprietary", "proprietary and confidential", "proprietary", 20, 0.8),
     LicenseRule("warranty", "without warranty of any kind", "warranty-disclaimer", 10, 0.5),

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import json
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +12,6 @@ from viewlens.llm.license_rules import BASE_PHRASES, RULES, LicenseRule
 #: Everything that is no digit, ASCII letter or character beyond ASCII.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-#: Texts that speak of rights hold one of these; all others are done after this test.
-TOPIC_WORDS = ("licen", "reserved", " cc ", "copyright", "public domain", "permission", "free software", "warranty", "redistribution", "proprietary")
-
 
 def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
@@ -55,8 +50,8 @@ def detect_licenses(docs: DataFrame, rules: tuple[LicenseRule, ...] = RULES) ->
 
     Returns doc_id, n_words, and `detections`: structs with start and stop (words from 0),
     priority, label, weight and base. Words are runs of digits, letters and characters beyond
-    ASCII, ignoring the case of A-Z. Rules run only on texts that
-    hold one of TOPIC_WORDS, and each only on those that also hold one of its keywords.
+    ASCII, ignoring the case of A-Z. Each rule runs only on
+    texts that hold one of its keywords, which every wording that fits it contains.
     A detection inside one of higher priority, or inside a longer one of the same priority, is
     suppressed; base phrases are always reported and suppress nothing. A null or empty text has
     no words and no detections. Every row is handled alone, so repeated rows are no matter.
@@ -65,9 +60,8 @@ def detect_licenses(docs: DataFrame, rules: tuple[LicenseRule, ...] = RULES) ->
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), BETWEEN_WORDS, " ")), F.lit(" "))
     plain = docs.select("doc_id", F.lower(words).alias("words"))
     n_words = F.when(F.length("words") == 2, 0).otherwise(_spaces(F.col("words")) - 1).cast("long")
-    on_topic = reduce(or_, (F.contains("words", F.lit(w)) for w in TOPIC_WORDS))
     present = F.filter(F.array(*map(F.lit, keywords)), lambda k: F.contains(F.col("words"), k))
-    held = plain.select("doc_id", "words", n_words.alias("n_words"), F.when(on_topic, present).alias("held"))
+    held = plain.select("doc_id", "words", n_words.alias("n_words"), present.alias("held"))
     due = F.filter(_rule_table(rules), lambda r: F.arrays_overlap(r["keywords"], F.col("held")))
     nothing = F.array().cast("array<struct<start:int,stop:int,priority:int,label:string,weight:double,base:boolean>>")
     found = held.select("doc_id", "n_words", F.when(F.size("held") > 0, F.array_distinct(F.flatten(F.transform(due, _found)))).otherwise(nothing).alias("found"))
