@@ -46,7 +46,7 @@ def _asked(words: Words, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return kinds, where, count, inside
 
 
-def score_documents(docs: DataFrame, order: int = 2, backoff: float = 0.4) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> DataFrame:
     """Score every row of `docs(doc_id, text)` under an n-gram model of all the other texts.
 
     Each word counts the longest n-gram ending at it that occurs elsewhere: its count over that
