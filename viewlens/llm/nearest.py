@@ -1,6 +1,7 @@
 """Approximate nearest neighbours by inner product: inverted lists with an adaptive scan.
 
-Vectors are filed in lists by direction. Within each probed list all vectors are rotated at
+Vectors are filed in lists by direction, after one more column has brought them all to the
+same length: then the largest inner product belongs to the nearest direction. Within each probed list all vectors are rotated at
 random and scanned in blocks of columns: after each block a hypothesis test estimates the full
 product from the columns seen so far, and candidates that can hardly reach the query's current
 best are given up. What remains is scored exactly.
@@ -35,6 +36,13 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300)
 
 
+def _levelled(x: np.ndarray, longest: float) -> np.ndarray:
+    """Vectors over the greatest length, with one more column that makes each as long as the longest.
+    A query has 0 there, so its products keep their order."""
+    x = x / longest
+    return np.column_stack([x, np.sqrt(np.maximum(0.0, 1 - np.einsum("ij,ij->i", x, x)))])
+
+
 def _centres(sample: np.ndarray, lists: int, rounds: int = 12) -> np.ndarray:
     """Directions of spherical k-means."""
     random = np.random.default_rng(7)
@@ -48,13 +56,15 @@ def _centres(sample: np.ndarray, lists: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
-def _probes(sample: np.ndarray, centres: np.ndarray, k: int, recall: float) -> int:
-    """Lists to probe so that sample vectors find this share of their k nearest in the sample."""
-    asked = sample[:: max(1, len(sample) // 500)]
+def _probes(sample: np.ndarray, levelled: np.ndarray, centres: np.ndarray, k: int, recall: float) -> int:
+    """Lists to probe so that sample vectors find this share of their k nearest others in the sample."""
+    step = max(1, len(sample) // 500)
+    asked = sample[::step]
     likeness = asked @ sample.T
-    nearest = np.argpartition(-likeness, min(k, len(sample) - 1), axis=1)[:, : k + 1]
-    order = np.argsort(np.argsort(-(asked @ centres.T), axis=1, kind="stable"), axis=1)
-    own = np.argmax(sample @ centres.T, axis=1)
+    likeness[np.arange(len(asked)), np.arange(len(asked)) * step] = -np.inf
+    nearest = np.argpartition(-likeness, min(k, len(sample)) - 1, axis=1)[:, :k]
+    order = np.argsort(np.argsort(-(asked @ centres[:, :-1].T), axis=1, kind="stable"), axis=1)
+    own = np.argmax(levelled @ centres.T, axis=1)
     needed = np.sort(np.take_along_axis(order, own[nearest], axis=1).ravel())
     return int(needed[min(len(needed) - 1, int(recall * len(needed)))]) + 1
 
@@ -108,29 +118,31 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
     spark = vectors.sparkSession
     vectors, queries = saved(usable(vectors), "vectors"), usable(queries)
     schema = "query_id long, rank int, vec_id long, score double"
-    sizes = vectors.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
+    sizes = vectors.groupBy(F.size("embedding").alias("width")).agg(F.count("*").alias("count"), F.max(length).alias("longest")).orderBy(F.desc("count"), "width").first()
     if sizes is None:
         return spark.createDataFrame([], schema)
-    width, rows = sizes["width"], sizes["count"]
+    width, rows, longest = sizes["width"], sizes["count"], sizes["longest"] or 1.0
     vectors, queries = (x.where(F.size("embedding") == width) for x in (vectors, queries))
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").toArrow()
-    sample = _unit(_matrix(sample.column("embedding")))
+    sample = _matrix(sample.column("embedding"))
+    levelled = _levelled(sample, longest)
     lists = max(1, min(round(rows**0.5 / 2), len(sample) // 8))
     rotation = np.linalg.qr(np.random.default_rng(11).normal(size=(width, width)))[0]
-    centres = _centres(sample, lists)
-    probes = _probes(sample, centres, k, recall)
+    centres = _centres(levelled, lists)
+    probes = _probes(sample, levelled, centres, k, recall)
     fitted = spark.sparkContext.broadcast((centres, rotation))
 
     def file(batches):
         for batch in batches:
-            own = np.argmax(_unit(_matrix(batch.column("embedding"))) @ fitted.value[0].T, axis=1)
+            own = np.argmax(_levelled(_matrix(batch.column("embedding")), longest) @ fitted.value[0].T, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(own.astype(np.int32)), batch.column("vec_id"), batch.column("embedding")], ["list", "vec_id", "embedding"])
 
     def probe(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 some = batch.slice(at, 1000)
-                near = np.argsort(-(_matrix(some.column("embedding")) @ fitted.value[0].T), axis=1, kind="stable")[:, :probes]
+                near = np.argsort(-(_matrix(some.column("embedding")) @ fitted.value[0][:, :-1].T), axis=1, kind="stable")[:, :probes]
                 rows = pa.array(np.repeat(np.arange(some.num_rows), near.shape[1]))
                 yield pa.RecordBatch.from_arrays([pa.array(near.ravel().astype(np.int32)), some.column("vec_id").take(rows), some.column("embedding").take(rows)], ["list", "vec_id", "embedding"])
 
