@@ -5,9 +5,10 @@ Below that, fields that vary are generalised: words with digits always, and in e
 templates of the line one interleaved group of the remaining positions. Two lines that differ
 in a few fields of one group share a template, whatever stands in those fields. Passages can
 also recur in the middle of longer lines, so each sentence of a line is filed too, with only
-its words with digits generalised, and long sentences also in overlapping stretches, which
-begin and end at words chosen by what stands around them. A template that occurs in several
-documents is kept in the first of them only.
+its words with digits generalised. Passages of short lines and sentences, and parts of long
+ones, are found by overlapping stretches of the whole text: they begin and end where lines and
+sentences do, and in long sentences at words chosen by what stands around them. A template that
+occurs in several documents is kept in the first of them only.
 """
 
 from __future__ import annotations
@@ -21,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlens.llm.tables import saved
-from viewlens.llm.words import mix, slices, split_words, text_bytes
+from viewlens.llm.words import hash_runs, mix, slices, split_words, text_bytes
 
-#: Sentences with more words are also filed in stretches.
+#: In sentences with more words, stretches can also begin and end inside.
 LONG_SENTENCE = 24
-#: A stretch can begin at a word whose hash is the least among so many words on either side.
+#: There they do so at words whose hash is the least among so many words on either side.
 STRETCH_RADIUS = 4
 
 
@@ -49,11 +50,12 @@ def _starts(labels: np.ndarray) -> np.ndarray:
 
 
 def _stretch_starts(word: np.ndarray) -> np.ndarray:
-    """Whether a stretch can begin at each word. Equal passages have equal starts inside."""
+    """Whether a stretch can begin at each word. Equal passages have equal starts inside, and
+    in runs of repeated words they begin again with each repetition."""
     code = mix(word + np.append(word[1:], np.uint64(0)) * np.uint64(3))
     least = np.ones(len(code), dtype=bool)
     for k in range(1, STRETCH_RADIUS + 1):
-        least[k:] &= code[k:] < code[:-k]
+        least[k:] &= code[k:] <= code[:-k]
         least[:-k] &= code[:-k] <= code[k:]
     return least
 
@@ -106,11 +108,13 @@ def _templates(texts: pa.Array, leading: int, groups: int, line_words: int, sent
 
     begins = _stretch_starts(word) & np.repeat(count > LONG_SENTENCE, count)
     begins[sentences[:-1]] = True
-    halves = np.append(np.flatnonzero(begins), len(word))
-    half = np.diff(_running(parts(halves)[1])[halves])
-    start, end = halves[:-2], halves[2:]
-    chosen = (piece[start] == piece[end - 1]) & (end - start >= sentence_words)
-    keep(start[chosen], end[chosen], (half[:-1] * np.uint64(3) + half[1:] + (end - start).astype(np.uint64))[chosen])
+    start = np.flatnonzero(begins)
+    # To the second start that follows, or a later one if that is near, but not beyond the text.
+    stop = np.maximum(np.arange(len(start)) + 2, np.searchsorted(start, start + sentence_words))
+    end = np.minimum(np.append(start, len(word))[np.minimum(stop, len(start))], words.first[1:][text[start]])
+    chosen = end - start >= sentence_words
+    start, end = start[chosen], end[chosen]
+    keep(start, end, hash_runs(word, start, end))
     return [np.concatenate(x) for x in zip(*out, strict=True)]
 
 
@@ -125,6 +129,11 @@ def _without(texts: pa.Array, ranges: pa.ListArray) -> tuple[pa.Array, np.ndarra
     change = np.bincount(origin + (packed >> 32), minlength=len(data) + 1) - np.bincount(origin + (packed & (2**32 - 1)), minlength=len(data) + 1)
     gone = np.cumsum(change)[:-1] > 0
     lost = np.diff(_running(gone.astype(np.int64))[bounds]) > 0
+    # A line of which words stay keeps its line feed, so that it doesn't run into the next.
+    feeds = np.flatnonzero(data == 10)
+    begins = np.maximum(np.append(0, feeds[:-1] + 1)[: len(feeds)], first[np.searchsorted(first, feeds, side="right") - 1])
+    stays = _running((~gone & (data > 32)).astype(np.int64))
+    gone[feeds[stays[feeds] > stays[begins]]] = False
     offsets = _running((~gone).astype(np.int64))[first]
     rest = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data[~gone])).cast(pa.string())
     text = pc.if_else(pa.array(held > 0), pc.utf8_rtrim(rest, characters=" "), texts)
@@ -136,8 +145,9 @@ def drop_recurring_lines(docs: DataFrame, leading: int = 3, groups: int = 5, lin
 
     Returns the columns of `docs` (doc_id, text and any others) with the remaining text, plus
     n_pieces (lines and sentences of the text) and n_dropped (those that lost text). Words lie
-    between white space and ignore the case of A-Z. Lines under `line_words` and sentences and
-    stretches under `sentence_words` words always stay, since they recur by chance. At most one
+    between white space and ignore the case of A-Z. Lines under `line_words` and sentences under
+    `sentence_words` words go only with a stretch around them, and stretches under `sentence_words`
+    words always stay, since they recur by chance. At most one
     in `groups` words of a line is open to variation at a time, besides words with digits. What
     recurs only inside one document stays. A null text stays null with no pieces; rows with a
     null doc_id neither lose lines nor cause losses. Rows that share a doc_id count as one document.

@@ -88,10 +88,15 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
 
 
 def _hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    running = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _powers_to(_STEP, len(data)), out=running[1:])
+    return hash_runs(_BYTE_CODES[data], start, end)
+
+
+def hash_runs(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each values[start:end], whose order counts."""
+    running = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * _powers_to(_STEP, len(values)), out=running[1:])
     # An odd factor can be undone modulo 2**64, which makes the sum independent of its place.
-    codes = (running[end] - running[start]) * _powers_to(pow(_STEP, -1, 2**64), len(data) + 1)[start]
+    codes = (running[end] - running[start]) * _powers_to(pow(_STEP, -1, 2**64), len(values) + 1)[start]
     return mix(codes + (end - start).astype(np.uint64))
 
 
