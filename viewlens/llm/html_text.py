@@ -153,15 +153,25 @@ def container_scores(page: Page) -> dict[int, float]:
     return scores
 
 
+def whole_article(page: Page, element: int) -> int:
+    """The nearest article that an element is or lies in, which also holds headlines and short parts
+    beside it; else the nearest main, or the outermost section. Without any, the element itself."""
+    around = [element]
+    while page.elements[around[-1]].parent >= 0:
+        around.append(page.elements[around[-1]].parent)
+    order = [("article", around), ("main", around), ("section", around[::-1])]
+    return next((i for tag, some in order for i in some if page.elements[i].tag == tag), element)
+
+
 def main_text(html: str | None, agreed: str | None = None) -> str:
-    """Text of the containers on the agreed path; without any, of the page's own best container."""
+    """Text of the articles around the containers on the agreed path; without any, around the page's own best container."""
     page = parse(html or "")
     chosen = [i for i, e in enumerate(page.elements) if agreed and e.tag in CONTAINERS and e.path == agreed and not e.left_out]
-    text = " ".join(t for t in map(page.text, chosen) if t)
-    if text:
-        return text
+    articles = dict.fromkeys(whole_article(page, i) for i in chosen if page.text(i))
+    if articles:
+        return " ".join(map(page.text, articles))
     scores = container_scores(page)
-    return page.text(max(scores, key=lambda i: (scores[i], -i))) if scores else ""
+    return page.text(whole_article(page, max(scores, key=lambda i: (scores[i], -i)))) if scores else ""
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -170,6 +180,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Each page scores its containers by the text they hold; per host, Spark adds up the shares
     that each path of tags and classes (digits generalised) got, and the path with most votes
     is where the pages of that host are read. A page that lacks it is read at its own best.
+    Either is widened to the article, main or section around it.
 
     Returns page_id, url, text (blocks in page order, white space inside a block made one
     space, blocks joined by one space) and n_chars. Null or empty html gives an empty text.
