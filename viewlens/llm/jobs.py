@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewlens.llm.backoff_lm import score_documents
+from viewlens.llm.collocations import mine_collocations
 from viewlens.llm.decontaminate import benchmark_overlaps
 from viewlens.llm.html_text import extract_main_text
 from viewlens.llm.licenses import detect_licenses, license_summary
@@ -14,6 +16,7 @@ from viewlens.llm.line_templates import drop_recurring_lines
 from viewlens.llm.nearest import nearest_neighbours
 from viewlens.llm.ngram_join import near_duplicates
 from viewlens.llm.sentencepiece_lattice import Vocabulary, decode, encode
+from viewlens.llm.source_mix import mix_sources
 from viewlens.llm.toxicity import score_toxicity
 from viewlens.llm.url_rules import judge_urls
 
@@ -75,3 +78,13 @@ def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
     vocabulary = Vocabulary.read(f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER}")
     return decode(encode(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary).drop("text"), vocabulary)
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a training mix takes from each document, with sources weighing 5, 2 and 1 in turn."""
+    return mix_sources(_table(spark, folder, "documents")).withColumn("taken", F.col("copies") * F.col("size"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return mine_collocations(_table(spark, folder, "documents"))
