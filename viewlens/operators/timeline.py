@@ -125,7 +125,11 @@ def state_intervals(events: DataFrame, rules: GridRules = DEFAULT_RULES) -> Data
     Also carries the previous interval's channel (for switch and spell logic),
     first/last flags and the grid's per-event columns.
     """
-    k = kept_events(events, rules)
+    return intervals_of(kept_events(events, rules))
+
+
+def intervals_of(k: DataFrame) -> DataFrame:
+    """The tuning intervals of kept events (see `state_intervals`)."""
     w = Window.partitionBy("mac").orderBy("minute_secs")
     nxt = F.lead("minute_secs").over(w)
     prev_start = F.lag("minute_secs").over(w)
