@@ -112,3 +112,12 @@ def test_reach_rounding_half_up(spark):
     )
     got = {r.channel: r.reach for r in metrics.reach_and_trp(spans, reach_decimals=2).collect()}
     assert got["c"] == 0.58
+
+
+def test_reach_so_far_on_dates_that_only_the_null_box_watched(spark):
+    row = lambda box, day, channel: (box, f"2024-01-0{day}", "10:00:00", channel, None, None, "SSTAND", None, None, None, "d")
+    # Made-up events: the NULL box alone on the first date, and alone on News on the third.
+    events = spark.createDataFrame([row(None, 1, "News"), row("a", 2, "News"), row("b", 2, "Kids"), row(None, 3, "News")], TUNE_EVENTS_SCHEMA)
+    spans = timeline.spans_of(events).where("span_start % 86400 = 36000 or MAC_ID is not null or date != '2024-01-02'")
+    got = sorted((r.channel, r.view_date.day, r.cumulative_viewers, r.cumulative_reach) for r in metrics.cumulative_reach(spans).collect())
+    assert got == [("Kids", 2, 1, 0.5), ("News", 1, 0, None), ("News", 2, 1, 0.5), ("News", 3, 1, 0.5)]

@@ -75,6 +75,57 @@ def test_repeated_names_number_text_and_trailing_text(spark):
     assert {(r.doc_id, r.reason) for r in rejects(uploads).collect()} == {(1, "unparseable"), (3, "unparseable")}
 
 
+def test_no_depth_of_nesting_stops_an_upload(spark):
+    # Made-up bodies with one field nested 100,000 and one 1,500 levels deep, beside normal events.
+    event, deep = json.dumps(EVENT), 100_000
+    nested = lambda n, a, b: '{"mac": "deep", "code": ' + a * n + "1" + b * n + "}"
+    bodies = [
+        '{"a": [' + ", ".join([event, nested(deep, "[", "]"), event]) + '], "s": 1, "o": {"x": ' + "[" * deep + "]" * deep + "}}",
+        '{"a": [' + ", ".join([event, nested(1500, '{"x" : ', "}")]) + "]}",
+        "[" * deep + "]" * deep,
+        '{"a": [' + event + ", " + "[" * deep,
+    ]
+    uploads = _uploads(spark, bodies)
+    rows = events(uploads).collect()
+    assert sorted((r.doc_id, r.mac) for r in rows) == [(0, "deep"), (0, "m1"), (0, "m1"), (1, "deep"), (1, "m1")]
+    assert {r.doc_id: r.code for r in rows if r.mac == "deep"} == {0: "[" * deep + "1" + "]" * deep, 1: '{"x":' * 1500 + "1" + "}" * 1500}
+    assert {(r.doc_id, r.batch_key, r.reason) for r in rejects(uploads).collect()} == {(0, "s", "not_array"), (0, "o", "not_array"), (2, None, "not_object"), (3, None, "unparseable")}
+    assert [r.doc_id for r in docs.recover_events(uploads).collect()] == [3]
+
+
+def test_complete_events_of_broken_uploads_are_recovered(spark):
+    event = lambda mac, rest="": f'{{"mac": "{mac}"{rest}}}'
+    detailed = event("b", ', "ts": 1.50, "x": {"mac": "no"}')
+    # Made-up uploads that break off or stop being JSON at different places.
+    bodies = [
+        f'{{"k": [{event("a")}, {detailed}, {{"mac": "cut',
+        f'[{event("a")}, 5, [{event("no")}], {event("b")}]',
+        f'{{"k": [{event("a")}], "k": [{event("b")}], "o": {event("no")}, "l": [{event("c")} {event("no")}]}}',
+        f'{{"k": [{event("no")}]}}',
+        f'{{"k": [{event("a")}]}} {{"k": [{event("no")}]}}',
+        "",
+        None,
+        f'{{"k": [{{"mac": "a", "code": tru',
+    ]
+    got = docs.recover_events(_uploads(spark, bodies)).collect()
+    assert sorted((r.doc_id, r.batch_key, r.mac, r.ts) for r in got) == [
+        (0, "k", "a", None), (0, "k", "b", "1.50"), (1, None, "a", None), (1, None, "b", None),
+        (2, "k", "a", None), (2, "k", "b", None), (2, "l", "c", None), (4, "k", "a", None),
+    ]
+
+
+def test_recovered_events_are_saved_once(spark, data_dir):
+    from viewlens.plans.ingest_jobs import recover_rejected_uploads
+    from viewlens.sources import tables
+
+    out, folder = run_dir(spark, "recover-test"), f"{data_dir}/odd"
+    usable = events(tables.event_documents(spark, folder)).count()
+    for _ in range(2):
+        recovered = recover_rejected_uploads(spark, folder, out).count()
+        assert recovered > 0
+        assert spark.read.parquet(f"{out}/raw_events").count() == usable + recovered
+
+
 def test_upload_over_128_mib(spark):
     from pyspark.sql import functions as F
 

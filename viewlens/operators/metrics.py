@@ -327,19 +327,20 @@ def viewing_frequency(spans: DataFrame) -> DataFrame:
 
 def cumulative_reach(spans: DataFrame) -> DataFrame:
     """Per named channel and date it was watched: distinct boxes that watched it
-    on any date so far, and their share of all boxes seen so far.
+    on any date so far, and their share of all boxes seen so far. The NULL box is not
+    counted, but dates on which only it watched a channel have their row.
 
     Each box counts once, on its first date (per channel, and overall); running
     sums over dates then give the cumulative distinct counts without revisiting
     earlier days. Every branch starts from the same distinct (channel, box,
     date) aggregate, so its shuffle is computed once and reused.
     """
-    seen = materialize(
-        spans.where(F.col("MAC_ID").isNotNull()).select("channel", "MAC_ID", "date").distinct()
-    )
-    named = seen.where(F.col("channel").isNotNull())
+    watched = materialize(spans.select("channel", "MAC_ID", "date").distinct())
+    seen = watched.where(F.col("MAC_ID").isNotNull())
+    named = watched.where(F.col("channel").isNotNull())
     new_viewers = (
-        named.groupBy("channel", "MAC_ID")
+        seen.where(F.col("channel").isNotNull())
+        .groupBy("channel", "MAC_ID")
         .agg(F.min("date").alias("date"))
         .groupBy("channel", "date")
         .agg(F.count(F.lit(1)).alias("new_viewers"))
@@ -355,7 +356,7 @@ def cumulative_reach(spans: DataFrame) -> DataFrame:
     # One row per date of the span: a single ordered window is bounded.
     wd = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     so_far = (
-        seen.select("date").distinct()
+        watched.select("date").distinct()
         .join(new_boxes, "date", "left")
         .withColumn("boxes_so_far", F.sum(F.coalesce("new_boxes", F.lit(0))).over(wd))
         .select("date", "boxes_so_far")

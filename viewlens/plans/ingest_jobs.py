@@ -56,6 +56,19 @@ def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return docs.rejects_of(docs.parse_uploads(tables.event_documents(spark, folder)))
 
 
+def recover_rejected_uploads(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Complete events of broken uploads, added to the saved raw events under `<out>/raw_events`.
+
+    Events of usable and of broken uploads are parts of that table, and a rerun writes both parts
+    anew, so every event is saved once. Returns the recovered events."""
+    uploads = tables.event_documents(spark, folder)
+    saved = f"{out or run_dir(spark, 'recover_rejected_uploads')}/raw_events"
+    docs.events_of(docs.parse_uploads(uploads)).write.mode("overwrite").parquet(f"{saved}/uploads=usable")
+    recovered = docs.recover_events(uploads)
+    recovered.write.mode("overwrite").parquet(f"{saved}/uploads=broken")
+    return spark.read.schema(recovered.schema).parquet(f"{saved}/uploads=broken")
+
+
 # --- files ----------------------------------------------------------------
 
 

@@ -37,8 +37,13 @@ def spans_from(events: DataFrame, mapping: DataFrame, rules: GridRules = DEFAULT
 
 
 def grid_from(events: DataFrame, mapping: DataFrame, rules: GridRules = DEFAULT_RULES) -> DataFrame:
-    """The published minute grid (twelve columns)."""
-    return timeline.grid_columns(timeline.expand_grid(spans_from(events, mapping, rules)))
+    """The published minute grid (twelve columns).
+
+    Spans are dealt by date before they become minutes, so that writers with a folder for each
+    date open few files. Spark splits the dates that are too large for a task.
+    """
+    spans = spans_from(events, mapping, rules).hint("rebalance", "date")
+    return timeline.grid_columns(timeline.expand_grid(spans))
 
 
 def _inputs(spark: SparkSession, folder: str):
