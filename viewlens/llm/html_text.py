@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("script style textarea title noscript iframe noembed noframes template".split())
 #: Elements that never hold an article's text.
-LEFT_OUT = RAW_TEXT | frozenset("head nav header footer aside form button select dialog menu svg canvas object audio video map".split())
+LEFT_OUT = RAW_TEXT | frozenset("head nav header footer aside button select dialog menu svg canvas object audio video map".split())
 #: The same by class, id or role: menus, headers, footers, sidebars, notices, adverts, forms, reader comments.
 LEFT_OUT_WORDS = frozenset(
     "ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs captcha comment comments complementary consent contentinfo "
@@ -28,13 +29,21 @@ LEFT_OUT_WORDS = frozenset(
     "notification popup promo promotion recommended related reply replies responses search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split()
 )
+#: In names like `no-sidebar` or `comments-open` these words tell of the page's layout or state.
+STATE_WORDS = frozenset("no not non without with has have is hide show open opened closed enabled disabled allowed layout".split())
+#: Readers' comments can outweigh an article, and so can a box that is named as side matter alone,
+#: such as `ad`. Any other that holds over half of a page's text, such as a form around the whole
+#: page or a `site-header-wrapper`, is no side matter.
+COMMENT_WORDS = frozenset("comment comments discussion disqus reply replies responses".split())
 #: An element that opens ends these, unless one of the containers around them comes first.
 ENDS = {x: frozenset(["p"]) for x in "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()}
 ENDS |= {"li": frozenset(["li", "p"]), "dt": frozenset(["dt", "dd", "p"]), "dd": frozenset(["dt", "dd", "p"]), "tr": frozenset(["tr", "td", "th", "p"]), "td": frozenset(["td", "th", "p"]), "th": frozenset(["td", "th", "p"]), "option": frozenset(["option"])}
 LIMITS = CONTAINERS - {"td"} | frozenset("table ul ol dl blockquote".split())
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.S)
-NAMES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I | re.S)
+#: A quote begins a value only behind an equals sign. What isn't closed ends with the page, so that
+#: each character is read once.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*+(?:\"[^\"]*\"|'[^']*')?)*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S)
+ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|(\S*)))?")
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 #: What a container's text is worth to the one around it.
 OUTWARD = 0.85
@@ -42,12 +51,15 @@ OUTWARD = 0.85
 
 @dataclass(slots=True)
 class Element:
+    """`doubt` is `sure` or `likely` if its name says that it is no part of the article."""
+
     tag: str
     path: str
     left_out: bool
     parent: int
     first_block: int
     last_block: int = -1
+    doubt: str = ""
 
 
 @dataclass
@@ -60,16 +72,32 @@ class Page:
 
     def text(self, element: int) -> str:
         e = self.elements[element]
-        return " ".join(self.blocks[e.first_block : e.last_block])
+        return " ".join(filter(None, self.blocks[e.first_block : e.last_block]))
+
+    def leave_out_side_matter(self) -> None:
+        """Drop the text of elements named as side matter, except for those that hold most of the page."""
+        size = [0, *accumulate(map(len, self.blocks))]
+        for e in self.elements:
+            e.left_out |= e.parent >= 0 and self.elements[e.parent].left_out
+            held = size[e.last_block] - size[e.first_block]
+            if not e.left_out and e.doubt and (e.doubt == "sure" or 2 * held <= size[-1]):
+                e.left_out = True
+                self.blocks[e.first_block : e.last_block] = [""] * (e.last_block - e.first_block)
 
 
 @lru_cache(maxsize=4096)
-def _described(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's name in paths, with digits generalised, and whether it never holds an article's text."""
-    names = {k.lower(): a or b or c for k, a, b, c in NAMES.findall(attributes)}
-    words = set(re.split(r"[\s_-]+", " ".join(names.values()).lower()))
-    left_out = tag in LEFT_OUT or (tag not in ("html", "body") and (not words.isdisjoint(LEFT_OUT_WORDS) or HIDDEN.search(attributes) is not None))
-    return ".".join([tag, *sorted(set(re.sub(r"\d+", "0", names.get("class", "")).lower().split()))]), left_out
+def _described(tag: str, attributes: str) -> tuple[str, bool, str]:
+    """An element's name in paths, with digits generalised, whether it never holds an article's
+    text, and whether its name makes that doubtful (see `Element`)."""
+    values = {k.lower(): a or b or c for k, a, b, c in reversed(ATTRIBUTE.findall(attributes))}
+    names = " ".join(values.get(k, "") for k in ("class", "id", "role")).lower().split()
+    words = [set(re.split(r"[_-]+", name)) for name in names]
+    said = frozenset().union(*(w for w in words if w.isdisjoint(STATE_WORDS))) & LEFT_OUT_WORDS
+    sure = said & COMMENT_WORDS or not LEFT_OUT_WORDS.isdisjoint(names)
+    doubt = "sure" if sure else "likely" if said or tag == "form" else ""
+    label = ".".join([tag, *sorted(set(re.sub(r"\d+", "0", values.get("class", "")).lower().split()))])
+    whole_page = tag in ("html", "body", "main")
+    return label, tag in LEFT_OUT or (not whole_page and HIDDEN.search(attributes) is not None), "" if whole_page else doubt
 
 
 def parse(html: str) -> Page:
@@ -129,14 +157,15 @@ def parse(html: str) -> Page:
             elif name in LIMITS:
                 break
         parent = page.elements[open_elements[-1]]
-        label, left_out = _described(tag, m[3])
-        page.elements.append(Element(tag, f"{parent.path}>{label}" if tag in CONTAINERS else parent.path, left_out or parent.left_out, open_elements[-1], len(page.blocks)))
+        label, left_out, doubt = _described(tag, m[3])
+        page.elements.append(Element(tag, f"{parent.path}>{label}" if tag in CONTAINERS else parent.path, left_out or parent.left_out, open_elements[-1], len(page.blocks), doubt=doubt))
         open_elements.append(len(page.elements) - 1)
         if tag in RAW_TEXT:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
             at = end.start() if end else len(html)
     end_block()
     close(0)
+    page.leave_out_side_matter()
     return page
 
 
@@ -184,7 +213,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Returns page_id, url, text (blocks in page order, white space inside a block made one
     space, blocks joined by one space) and n_chars. Null or empty html gives an empty text.
-    Pages without a host vote together. Rows that repeat are read like any other.
+    Pages without a host vote together. Rows that repeat are read like any other. Very long pages
+    are read whole, in time proportional to their length. Columns other than these are ignored.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string"), host.alias("host"))
