@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from viewlens.llm.line_templates import drop_recurring_lines
 
 
@@ -40,3 +42,20 @@ def test_runs_of_one_word_go(spark):
 def test_lines_that_lose_their_end_stay_lines(spark):
     shared = " ".join(words(30, 12)) + "."
     assert left(spark, f"{shared} x", f"One here. {shared}\nand two") == [f"{shared} x", "One here. \nand two"]
+
+
+def test_two_lines_that_differ_in_a_name_both_stay(spark):
+    lines = [f"The court ordered the company to pay {name} today" for name in ("Smith", "Jones")]
+    assert left(spark, *lines) == lines
+    notice = [f"A new parcel is waiting for {name} at the post office" for name in ("Ann", "Bob", "Cy", "Dee", "Eve", "Flo")]
+    assert left(spark, *notice) == [notice[0]] + [""] * 5
+
+
+def test_rows_with_one_doc_id_and_clashing_columns(spark):
+    shared, other = " ".join(words(50, 12)), " ".join(words(51, 12))
+    rows = spark.createDataFrame([(1, shared), (1, shared), (1, other), (2, other), (None, shared), (3, None)], "doc_id long, text string")
+    for name in ("owner", "ranges", "template", "bytes", "holder", "settled", "n_dropped"):
+        rows = rows.withColumn(name, F.lit("clash"))
+    got = drop_recurring_lines(rows)
+    assert got.columns == [*rows.drop("n_dropped").columns, "n_pieces", "n_dropped"]
+    assert sorted((r.doc_id or 0, r.text or "") for r in got.collect()) == sorted([(1, shared), (1, shared), (1, other), (2, ""), (0, shared), (3, "")])

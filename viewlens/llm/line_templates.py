@@ -8,7 +8,11 @@ also recur in the middle of longer lines, so each sentence of a line is filed to
 its words with digits generalised. Passages of short lines and sentences, and parts of long
 ones, are found by overlapping stretches of the whole text: they begin and end where lines and
 sentences do, and in long sentences at words chosen by what stands around them. A template that
-occurs in several documents is kept in the first of them only.
+occurs in several documents is kept in the first of them only; one with an open field must occur
+in more of them, since two documents may well say different things in like words.
+
+The texts are read twice. The first pass counts template hashes alone. The second places only
+the templates that recur, so that positions of unique text are never shuffled.
 """
 
 from __future__ import annotations
@@ -21,13 +25,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlens.llm.tables import saved
+from viewlens.llm.tables import free_name, saved
 from viewlens.llm.words import hash_runs, mix, slices, split_words, text_bytes
 
 #: In sentences with more words, stretches can also begin and end inside.
 LONG_SENTENCE = 24
 #: There they do so at words whose hash is the least among so many words on either side.
 STRETCH_RADIUS = 4
+#: Recurring templates are also kept as a set of this many bits (16 MB at any size of the corpus),
+#: by which tasks leave out nearly all others before any shuffle.
+FILTER_BITS = 1 << 27
+#: So many of all occurrences, at most, can lie between the commonest templates. Those are sent
+#: to every task, which bounds both their number and how often any other can meet in one task.
+COMMON_SHARE = 100_000
 
 
 def _piece_bounds(data: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -61,7 +71,8 @@ def _stretch_starts(word: np.ndarray) -> np.ndarray:
 
 
 def _templates(texts: pa.Array, leading: int, groups: int, line_words: int, sentence_words: int) -> list[np.ndarray]:
-    """(text, first byte, end, template) of every template of the texts' lines, sentences and stretches."""
+    """(text, first byte, end, template) of every template of the texts' lines, sentences and stretches.
+    Those with an open field are odd numbers, all others even."""
     words = split_words(texts)
     _, first = text_bytes(texts)
     text = words.text_of
@@ -79,9 +90,9 @@ def _templates(texts: pa.Array, leading: int, groups: int, line_words: int, sent
     word = np.where(digits[words.end] > digits[words.start], np.uint64(1), words.hash)
     out = []
 
-    def keep(start: np.ndarray, end: np.ndarray, code: np.ndarray) -> None:
+    def keep(start: np.ndarray, end: np.ndarray, code: np.ndarray, field: int = 0) -> None:
         origin = first[text[start]]
-        out.append((text[start], low[start] - origin, high[end - 1] - origin, mix(code)))
+        out.append((text[start], low[start] - origin, high[end - 1] - origin, mix(code) & ~np.uint64(1) | np.uint64(field)))
 
     def parts(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of each word since the last start in `at`, and its share in the hash."""
@@ -98,7 +109,7 @@ def _templates(texts: pa.Array, leading: int, groups: int, line_words: int, sent
         free = np.diff(_running(field.astype(np.int64))[lines])
         code = whole - np.diff(_running(np.where(field, part, np.uint64(0)))[lines])
         chosen = long & (free > 0) & (free * groups <= count)
-        keep(lines[:-1][chosen], lines[1:][chosen], (code + mix(count.astype(np.uint64) * np.uint64(groups) + np.uint64(g)))[chosen])
+        keep(lines[:-1][chosen], lines[1:][chosen], (code + mix(count.astype(np.uint64) * np.uint64(groups) + np.uint64(g)))[chosen], field=1)
 
     count = np.diff(sentences)
     whole = np.diff(_running(parts(sentences)[1])[sentences])
@@ -140,36 +151,97 @@ def _without(texts: pa.Array, ranges: pa.ListArray) -> tuple[pa.Array, np.ndarra
     return text, np.bincount(owner, minlength=len(texts)), np.bincount(owner[lost], minlength=len(texts))
 
 
-def drop_recurring_lines(docs: DataFrame, leading: int = 3, groups: int = 5, line_words: int = 5, sentence_words: int = 8) -> DataFrame:
+def _filter(templates: DataFrame) -> np.ndarray:
+    """The set of bits in which each template's last ones name a place."""
+    place = F.pmod("template", F.lit(FILTER_BITS))
+    blocks = templates.select(F.expr(f"pmod(template, {FILTER_BITS}) div 32768").alias("block"), (place % 32768).alias("bit")).repartition("block")
+    bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for block, part in blocks.groupBy("block").agg(F.bitmap_construct_agg("bit")).toLocalIterator():
+        bits[block * 4096 : (block + 1) * 4096] = np.frombuffer(part, dtype=np.uint8)
+    return bits
+
+
+def _runs(covered: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, first byte, end) of each run of covered bytes."""
+    edge = np.zeros(len(covered) + 1, dtype=bool)
+    edge[first] = True
+    begins = covered & (edge[:-1] | ~np.append(False, covered[:-1]))
+    ends = covered & (edge[1:] | ~np.append(covered[1:], False))
+    start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    text = np.searchsorted(first, start, side="right") - 1
+    return text, start - first[text], end - first[text]
+
+
+def drop_recurring_lines(docs: DataFrame, leading: int = 3, groups: int = 5, line_words: int = 5, sentence_words: int = 8, varied: int = 5) -> DataFrame:
     """Drop every line, sentence or stretch whose template occurs in a document with a smaller doc_id.
 
     Returns the columns of `docs` (doc_id, text and any others) with the remaining text, plus
-    n_pieces (lines and sentences of the text) and n_dropped (those that lost text). Words lie
-    between white space and ignore the case of A-Z. Lines under `line_words` and sentences under
-    `sentence_words` words go only with a stretch around them, and stretches under `sentence_words`
-    words always stay, since they recur by chance. At most one
-    in `groups` words of a line is open to variation at a time, besides words with digits. What
-    recurs only inside one document stays. A null text stays null with no pieces; rows with a
-    null doc_id neither lose lines nor cause losses. Rows that share a doc_id count as one document.
+    n_pieces (lines and sentences of the text) and n_dropped (those that lost text); columns of
+    these two names are replaced. Words lie between white space and ignore the case of A-Z. Lines
+    under `line_words` and sentences under `sentence_words` words go only with a stretch around
+    them, and stretches under `sentence_words` words always stay, since they recur by chance. At
+    most one in `groups` words of a line is open to variation at a time, besides words with
+    digits, and only if such lines stand in `varied` or more rows: of two lines that differ in a
+    name both stay. What recurs only inside one document stays. A null text stays null with no
+    pieces; rows with a null doc_id neither lose lines nor cause losses. Rows that share a doc_id
+    lose nothing to each other.
     """
+    spark = docs.sparkSession
+    docs = docs.drop("n_pieces", "n_dropped").withColumn("text", F.col("text").cast("string"))
+    known = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches):
+            text, _, _, template = _templates(rows.column("text"), leading, groups, line_words, sentence_words)
+            order = np.lexsort((text, template))
+            text, template = text[order], template[order].view(np.int64)
+            once = np.append(True, (text[1:] != text[:-1]) | (template[1:] != template[:-1]))[: len(text)]
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(text[once])), pa.array(template[once])], ["doc_id", "template"])
+
+    filed = known.mapInArrow(count, "doc_id long, template long").groupBy("template").agg(F.min("doc_id").alias("holder"), F.count("*").alias("n"))
+    recurring = saved(filed.where(F.col("n") >= F.when(F.col("template") % 2 != 0, varied).otherwise(2)), "templates")
+    bits = spark.sparkContext.broadcast(_filter(recurring))
+    total = recurring.agg(F.sum("n")).first()[0] or 0
+    common = recurring.where(F.col("n") * COMMON_SHARE > total).select("template", "holder").toPandas().sort_values("template")
+    common = spark.sparkContext.broadcast((common["template"].to_numpy(np.int64), common["holder"].to_numpy(np.int64)))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Where recurring templates stand. What common ones settle is joined into runs of bytes,
+        and what lies inside those needs no further look."""
+        templates, holders = common.value
         for rows in slices(batches):
             text, start, end, template = _templates(rows.column("text"), leading, groups, line_words, sentence_words)
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(text)), pa.array((start << 32) + end), pa.array(template.view(np.int64))], ["doc_id", "bytes", "template"])
-
-    docs = docs.drop("n_pieces", "n_dropped").withColumn("text", F.col("text").cast("string"))
-    known = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    filed = saved(known.mapInArrow(parse, "doc_id long, bytes long, template long"), "lines")
-    holders = filed.groupBy("template").agg(F.min("doc_id").alias("holder"))
-    repeated = filed.join(holders, "template").where("doc_id > holder").groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("bytes").alias("_repeated"))
+            slot = (template & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+            kept = np.flatnonzero(bits.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
+            text, start, end, template = text[kept], start[kept], end[kept], template[kept].view(np.int64)
+            doc = rows.column("doc_id").to_numpy()
+            at = np.minimum(np.searchsorted(templates, template), max(len(templates) - 1, 0))
+            is_common = templates[at] == template if len(templates) else np.zeros(len(template), dtype=bool)
+            goes = np.flatnonzero(is_common)
+            goes = goes[doc[text[goes]] > holders[at[goes]]]
+            data, first = text_bytes(rows.column("text"))
+            size = len(data) + 1
+            covered = np.cumsum(np.bincount(first[text[goes]] + start[goes], minlength=size) - np.bincount(first[text[goes]] + end[goes], minlength=size))[:-1] > 0
+            bare = _running((~covered).astype(np.int64))
+            is_open = ~is_common & (bare[first[text] + end] > bare[first[text] + start])
+            run_text, run_start, run_end = _runs(covered, first)
+            text = np.concatenate([text[is_open], run_text])
+            span = np.concatenate([(start[is_open] << 32) + end[is_open], (run_start << 32) + run_end])
+            settled = np.arange(len(text)) >= is_open.sum()
+            # Settled runs have no template to look up; a hash of their place spreads them evenly.
+            key = np.concatenate([template[is_open], mix((doc[run_text] + run_start).astype(np.uint64)).view(np.int64)])
+            yield pa.RecordBatch.from_arrays([pa.array(doc[text]), pa.array(span), pa.array(key), pa.array(settled)], ["doc", "bytes", "template", "settled"])
+
+    placed = known.mapInArrow(place, "doc long, bytes long, template long, settled boolean").join(recurring.select("template", "holder"), "template", "left")
+    owner, ranges = free_name(docs, "owner"), free_name(docs, "ranges")
+    repeated = placed.where("settled or doc > holder").groupBy(F.col("doc").alias(owner)).agg(F.collect_set("bytes").alias(ranges))
     names = [*docs.columns, "n_pieces", "n_dropped"]
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
-            text, n_pieces, n_dropped = _without(rows.column("text"), rows.column("_repeated"))
+            text, n_pieces, n_dropped = _without(rows.column("text"), rows.column(ranges))
             columns = [text if name == "text" else rows.column(name) for name in names[:-2]]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(n_pieces), pa.array(n_dropped)], names)
 
-    marked = docs.join(repeated, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    marked = docs.join(repeated, F.col("doc_id") == F.col(owner), "left").drop(owner)
     return marked.mapInArrow(drop, docs.withColumns({n: F.lit(None).cast("long") for n in names[-2:]}).schema)
