@@ -26,12 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlens.llm.tables import free_name, saved
-from viewlens.llm.words import hash_runs, mix, slices, split_words, text_bytes
+from viewlens.llm.words import Words, hash_runs, mix, slices, split_words, text_bytes
 
 #: In sentences with more words, stretches can also begin and end inside.
 LONG_SENTENCE = 24
 #: There they do so at words whose hash is the least among so many words on either side.
 STRETCH_RADIUS = 4
+SENTENCE_ENDS = np.isin(np.arange(256), [33, 46, 63])
 #: Recurring templates are also kept as a set of this many bits (16 MB at any size of the corpus),
 #: by which tasks leave out nearly all others before any shuffle.
 FILTER_BITS = 1 << 27
@@ -45,7 +46,8 @@ def _piece_bounds(data: np.ndarray, first: np.ndarray) -> np.ndarray:
     after a line feed and after the space behind a full stop, question or exclamation mark."""
     starts = np.zeros(len(data) + 1, dtype=bool)
     starts[1:] = data == 10
-    starts[2:] |= (data[1:] == 32) & np.isin(data[:-1], [33, 46, 63])
+    stops = np.flatnonzero(SENTENCE_ENDS[data[:-1]])
+    starts[stops[data[stops + 1] == 32] + 2] = True
     starts[first] = True
     return np.flatnonzero(starts)
 
@@ -54,9 +56,13 @@ def _running(values: np.ndarray) -> np.ndarray:
     return np.concatenate([np.zeros(1, values.dtype), np.cumsum(values, dtype=values.dtype)])
 
 
-def _starts(labels: np.ndarray) -> np.ndarray:
-    """Where the runs of equal labels begin, and the end of the last."""
-    return np.concatenate([[0], np.flatnonzero(np.diff(labels)) + 1, [len(labels)]]) if len(labels) else np.zeros(1, dtype=np.int64)
+def _parts_from(words: Words, places: np.ndarray) -> np.ndarray:
+    """Where the parts of the texts begin that start at these bytes, and the end of the last, in words."""
+    begins = np.zeros(len(words.start) + 1, dtype=bool)
+    begins[np.searchsorted(words.start, places)] = True
+    begins[words.first] = True
+    begins[-1] = True
+    return np.flatnonzero(begins)
 
 
 def _stretch_starts(word: np.ndarray) -> np.ndarray:
@@ -79,43 +85,42 @@ def _templates(texts: pa.Array, leading: int, groups: int, line_words: int, sent
     if not len(text):
         return [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64)]
     bounds = _piece_bounds(words.data, first)
-    piece = np.searchsorted(bounds, words.start, side="right")
-    sentences = _starts(piece)
-    lines = _starts(np.cumsum(words.data == 10)[words.start] + text)  # differs between neighbouring lines and texts
+    sentences, lines = _parts_from(words, bounds), _parts_from(words, np.flatnonzero(words.data == 10))
     # What goes with each word: the space up to the next, or to the edges of its line or sentence.
     low, high = words.start.copy(), np.append(words.start[1:], len(words.data))
-    low[sentences[:-1]] = bounds[piece[sentences[:-1]] - 1]
-    high[sentences[1:] - 1] = bounds[piece[sentences[1:] - 1]]
-    digits = _running(((words.data >= 48) & (words.data <= 57)).astype(np.int64))
-    word = np.where(digits[words.end] > digits[words.start], np.uint64(1), words.hash)
+    piece = np.searchsorted(bounds, words.start[sentences[:-1]], side="right")
+    low[sentences[:-1]] = bounds[piece - 1]
+    high[sentences[1:] - 1] = bounds[piece]
+    word = words.hash.copy()
+    word[np.searchsorted(words.start, np.flatnonzero((words.data >= 48) & (words.data <= 57)), side="right") - 1] = 1
     out = []
 
     def keep(start: np.ndarray, end: np.ndarray, code: np.ndarray, field: int = 0) -> None:
         origin = first[text[start]]
         out.append((text[start], low[start] - origin, high[end - 1] - origin, mix(code) & ~np.uint64(1) | np.uint64(field)))
 
-    def parts(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each word since the last start in `at`, and its share in the hash."""
-        place = np.arange(len(word)) - np.repeat(at[:-1], np.diff(at))
-        return place, mix(word + mix(place.astype(np.uint64)))
-
     count = np.diff(lines)
-    place, part = parts(lines)
+    place = np.arange(len(word)) - np.repeat(lines[:-1], count)
+    part = mix(word + mix(place.astype(np.uint64)))
     whole = np.diff(_running(part)[lines])
     long = count >= line_words
     keep(lines[:-1][long], lines[1:][long], (whole + count.astype(np.uint64))[long])
+    # Running sums over every groups-th word, from which each line's share of any field follows.
+    every = np.zeros((len(part) // groups + 2, groups), dtype=np.uint64)
+    every[1:].flat[: len(part)] = part
+    every = np.cumsum(every, axis=0, dtype=np.uint64)
     for g in range(groups):
-        field = (place >= leading) & (place % groups == g)
-        free = np.diff(_running(field.astype(np.int64))[lines])
-        code = whole - np.diff(_running(np.where(field, part, np.uint64(0)))[lines])
-        chosen = long & (free > 0) & (free * groups <= count)
+        column = (lines[:-1] + g) % groups
+        begin, end = (-(-(x - column) // groups) for x in (np.minimum(lines[:-1] + leading, lines[1:]), lines[1:]))
+        code = whole - (every[end, column] - every[begin, column])
+        chosen = long & (end > begin) & ((end - begin) * groups <= count)
         keep(lines[:-1][chosen], lines[1:][chosen], (code + mix(count.astype(np.uint64) * np.uint64(groups) + np.uint64(g)))[chosen], field=1)
 
     count = np.diff(sentences)
-    whole = np.diff(_running(parts(sentences)[1])[sentences])
-    alone = np.isin(sentences[:-1], lines) & np.isin(sentences[1:], lines)
-    chosen = (count >= sentence_words) & ~alone
-    keep(sentences[:-1][chosen], sentences[1:][chosen], (whole + count.astype(np.uint64))[chosen])
+    is_edge = np.zeros(len(word) + 1, dtype=bool)
+    is_edge[lines] = True
+    chosen = (count >= sentence_words) & ~(is_edge[sentences[:-1]] & is_edge[sentences[1:]])
+    sentence_start, sentence_end = sentences[:-1][chosen], sentences[1:][chosen]
 
     begins = _stretch_starts(word) & np.repeat(count > LONG_SENTENCE, count)
     begins[sentences[:-1]] = True
@@ -124,7 +129,7 @@ def _templates(texts: pa.Array, leading: int, groups: int, line_words: int, sent
     stop = np.maximum(np.arange(len(start)) + 2, np.searchsorted(start, start + sentence_words))
     end = np.minimum(np.append(start, len(word))[np.minimum(stop, len(start))], words.first[1:][text[start]])
     chosen = end - start >= sentence_words
-    start, end = start[chosen], end[chosen]
+    start, end = np.append(sentence_start, start[chosen]), np.append(sentence_end, end[chosen])
     keep(start, end, hash_runs(word, start, end))
     return [np.concatenate(x) for x in zip(*out, strict=True)]
 
@@ -193,10 +198,12 @@ def drop_recurring_lines(docs: DataFrame, leading: int = 3, groups: int = 5, lin
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
             text, _, _, template = _templates(rows.column("text"), leading, groups, line_words, sentence_words)
-            order = np.lexsort((text, template))
-            text, template = text[order], template[order].view(np.int64)
-            once = np.append(True, (text[1:] != text[:-1]) | (template[1:] != template[:-1]))[: len(text)]
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(text[once])), pa.array(template[once])], ["doc_id", "template"])
+            # Only templates with an open field must not count twice within a text.
+            field = np.flatnonzero(template & np.uint64(1))
+            field = field[np.lexsort((text[field], template[field]))]
+            again = field[1:][(text[field[1:]] == text[field[:-1]]) & (template[field[1:]] == template[field[:-1]])]
+            text, template = np.delete(text, again), np.delete(template, again)
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(text)), pa.array(template.view(np.int64))], ["doc_id", "template"])
 
     filed = known.mapInArrow(count, "doc_id long, template long").groupBy("template").agg(F.min("doc_id").alias("holder"), F.count("*").alias("n"))
     recurring = saved(filed.where(F.col("n") >= F.when(F.col("template") % 2 != 0, varied).otherwise(2)), "templates")
