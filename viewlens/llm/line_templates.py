@@ -53,7 +53,18 @@ def _piece_bounds(data: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _running(values: np.ndarray) -> np.ndarray:
-    return np.concatenate([np.zeros(1, values.dtype), np.cumsum(values, dtype=values.dtype)])
+    """Running sums, beginning with 0. Of booleans they count those that are true."""
+    out = np.zeros(len(values) + 1, dtype=np.int32 if values.dtype == bool else values.dtype)
+    np.cumsum(values, dtype=out.dtype, out=out[1:])
+    return out
+
+
+def _covered(size: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which of `size` bytes lie in any of the ranges."""
+    change = np.zeros(size + 1, dtype=np.int32)
+    np.add.at(change, start, 1)
+    np.subtract.at(change, end, 1)
+    return np.cumsum(change[:-1], dtype=np.int32) > 0
 
 
 def _parts_from(words: Words, places: np.ndarray) -> np.ndarray:
@@ -142,15 +153,14 @@ def _without(texts: pa.Array, ranges: pa.ListArray) -> tuple[pa.Array, np.ndarra
     held = pc.fill_null(pc.list_value_length(ranges), 0).to_numpy(zero_copy_only=False)
     origin = np.repeat(first[:-1], held)
     packed = ranges.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-    change = np.bincount(origin + (packed >> 32), minlength=len(data) + 1) - np.bincount(origin + (packed & (2**32 - 1)), minlength=len(data) + 1)
-    gone = np.cumsum(change)[:-1] > 0
-    lost = np.diff(_running(gone.astype(np.int64))[bounds]) > 0
+    gone = _covered(len(data), origin + (packed >> 32), origin + (packed & (2**32 - 1)))
+    lost = np.diff(_running(gone)[bounds]) > 0
     # A line of which words stay keeps its line feed, so that it doesn't run into the next.
     feeds = np.flatnonzero(data == 10)
     begins = np.maximum(np.append(0, feeds[:-1] + 1)[: len(feeds)], first[np.searchsorted(first, feeds, side="right") - 1])
-    stays = _running((~gone & (data > 32)).astype(np.int64))
+    stays = _running(~gone & (data > 32))
     gone[feeds[stays[feeds] > stays[begins]]] = False
-    offsets = _running((~gone).astype(np.int64))[first]
+    offsets = _running(~gone)[first].astype(np.int64)
     rest = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data[~gone])).cast(pa.string())
     text = pc.if_else(pa.array(held > 0), pc.utf8_rtrim(rest, characters=" "), texts)
     return text, np.bincount(owner, minlength=len(texts)), np.bincount(owner[lost], minlength=len(texts))
@@ -227,9 +237,8 @@ def drop_recurring_lines(docs: DataFrame, leading: int = 3, groups: int = 5, lin
             goes = np.flatnonzero(is_common)
             goes = goes[doc[text[goes]] > holders[at[goes]]]
             data, first = text_bytes(rows.column("text"))
-            size = len(data) + 1
-            covered = np.cumsum(np.bincount(first[text[goes]] + start[goes], minlength=size) - np.bincount(first[text[goes]] + end[goes], minlength=size))[:-1] > 0
-            bare = _running((~covered).astype(np.int64))
+            covered = _covered(len(data), first[text[goes]] + start[goes], first[text[goes]] + end[goes])
+            bare = _running(~covered)
             is_open = ~is_common & (bare[first[text] + end] > bare[first[text] + start])
             run_text, run_start, run_end = _runs(covered, first)
             text = np.concatenate([text[is_open], run_text])
