@@ -24,7 +24,9 @@ from viewlens.llm.words import SET_BITS, SET_MASK, mix, shingle_sets, slices
 
 #: Up to this many differences, choices of parts are signatures; beyond, single parts.
 MOST_CHOSEN = 3
-SKETCH_BITS = 256
+#: Wide enough to tell apart texts of some thousand words that just fail to be similar.
+SKETCH_BITS = 1024
+SKETCH = [f"s{i}" for i in range(SKETCH_BITS // 64)]
 
 
 def set_ids(keys: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,9 +97,9 @@ def _described(docs: DataFrame, n: int) -> DataFrame:
             keys = shingle_sets(rows.column("text"), n)
             size, ids = set_ids(keys, rows.num_rows)
             sketch = _sketches(keys, rows.num_rows)
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(size), pa.array(ids), *(pa.array(x) for x in sketch.T.copy())], ["doc_id", "n_shingles", "set_id", "s0", "s1", "s2", "s3"])
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(size), pa.array(ids), *(pa.array(x) for x in sketch.T.copy())], ["doc_id", "n_shingles", "set_id", *SKETCH])
 
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, s0 long, s1 long, s2 long, s3 long")
+    return docs.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, " + ", ".join(f"{s} long" for s in SKETCH))
 
 
 def _signed(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -137,7 +139,7 @@ def _compared(pairs: DataFrame, n: int, percent: int) -> DataFrame:
 
 def _possible(one: Column, two: Column, percent: int) -> Column:
     """Whether two sets can be similar, judged by their sizes and sketches alone."""
-    differing = sum((F.bit_count(one[s].bitwiseXOR(two[s])) for s in ("s0", "s1", "s2", "s3")), F.lit(0))
+    differing = sum((F.bit_count(one[s].bitwiseXOR(two[s])) for s in SKETCH), F.lit(0))
     small, large = F.least(one["n_shingles"], two["n_shingles"]), F.greatest(one["n_shingles"], two["n_shingles"])
     return (100 * small >= percent * large) & (differing * (100 + percent) <= (small + large) * (100 - percent))
 
@@ -181,7 +183,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     described = saved(_described(docs, n), "sets")
-    sets = saved(described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc"), F.first(F.struct("n_shingles", "s0", "s1", "s2", "s3")).alias("traits")), "sets")
+    sets = saved(described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc"), F.first(F.struct("n_shingles", *SKETCH)).alias("traits")), "sets")
     lowest = F.min("set_id").over(Window.partitionBy("signature").orderBy("set_id"))
     groups = saved(_signed(docs, n, percent).withColumn("low", lowest).where("set_id != low").distinct(), "groups")
     tried = groups.select(F.col("low").alias("a"), F.col("set_id").alias("b")).distinct()
