@@ -155,5 +155,5 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, percent: int = 80) -> DataFrame:
     """The rows of `docs` that share no such stretch with any benchmark item, unchanged."""
-    found = benchmark_overlaps(docs, benchmark, min_words, percent).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("_found"), "left_anti")
+    found = benchmark_overlaps(docs, benchmark, min_words, percent).select("doc_id").distinct()
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
