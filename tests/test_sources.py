@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from viewlens.session import run_dir
 from viewlens.sources import documents as docs
@@ -235,3 +236,11 @@ def test_union_event_batches_keeps_repeats_and_fills_missing(spark):
         ("m1", "x"),
     ]
     assert rows[0].__fields__ == list(docs.RAW_FIELDS)
+
+
+def test_each_date_gets_few_grid_files(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 16).select((F.col("id") % 7).cast("string").alias("MAC_ID"), F.timestamp_seconds(F.col("id") % 4 * 86400).alias("datetime"))
+    files.write_grid_parquet(rows, str(tmp_path / "grid"))
+    dates = list((tmp_path / "grid").glob("date=*"))
+    assert len(dates) == 4 and all(len(list(d.glob("*.parquet"))) == 1 for d in dates)
+    assert spark.read.parquet(str(tmp_path / "grid")).count() == 4000

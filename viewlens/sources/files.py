@@ -63,10 +63,14 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def write_grid_parquet(grid: DataFrame, path: str) -> None:
-    """Save the minute grid as Parquet with one folder per date of `datetime`."""
+    """Save the minute grid as Parquet with one folder per date of `datetime`.
+
+    Rows are dealt by date first, so that not every task writes to every folder. Adaptive
+    execution splits large dates and joins small ones, so a date gets few files of even size.
+    """
     (
         grid.withColumn("date", F.to_date("datetime"))
-        .sortWithinPartitions("date")
+        .hint("rebalance", "date")
         .write.mode("overwrite")
         .partitionBy("date")
         .parquet(path)
