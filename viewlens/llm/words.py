@@ -71,6 +71,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             to = min(max(at + 1, to), at + SLICE_TEXTS)
             yield batch.slice(at, to - at)
             at = to
+    # Python workers are used again, and would hold on to what this task no longer needs.
+    pa.default_memory_pool().release_unused()
 
 
 def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
