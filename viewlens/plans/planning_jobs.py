@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlens.functions.columns import epoch_timestamp
-from viewlens.operators import packages, restatements, schedule, sessions, timeline
+from viewlens.operators import attention, packages, restatements, schedule, sessions, timeline
 from viewlens.plans.timeline_jobs import spans_for
 from viewlens.session import materialize, pin_utc, run_dir
 from viewlens.sources import files, tables
@@ -53,3 +53,16 @@ def hours_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """How each daily drop changed the viewing hours published before it."""
     pin_utc(spark)
     return restatements.hours_restatements(tables.tune_events(spark, folder))
+
+
+def unattended_viewing(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Hours and reach without the time that sets were left on; average viewing per date goes to
+    `<out>/average_viewing`, the limits that tell the two apart to `<out>/limits`."""
+    pin_utc(spark)
+    out = out or run_dir(spark, "unattended_viewing")
+    intervals = timeline.intervals_of(materialize(timeline.kept_events(tables.tune_events(spark, folder))))
+    limits = materialize(attention.attention_limits(intervals))
+    spans = attention.attended_spans(intervals, limits)
+    files.write_tsv(limits, f"{out}/limits")
+    files.write_tsv(attention.attended_averages(spans), f"{out}/average_viewing")
+    return attention.attended_viewing(spans)
