@@ -26,6 +26,8 @@ from viewlens.llm.words import SET_BITS, SET_MASK, mix, shingle_sets, slices
 MOST_CHOSEN = 3
 #: Wide enough to tell apart texts of some thousand words that just fail to be similar.
 SKETCH_BITS = 1024
+#: Passes that compare sets with a pivot, before the pass that compares all sets still apart.
+PIVOT_TURNS = 4
 SKETCH = [f"s{i}" for i in range(SKETCH_BITS // 64)]
 
 
@@ -166,6 +168,21 @@ def _apart(near: DataFrame, joined: DataFrame) -> DataFrame:
     return placed.where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select(near.columns)
 
 
+def _unsettled(members: DataFrame, joined: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of `members(signature, set_id)` whose signature still holds several components."""
+    placed = members.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    apart = placed.groupBy("signature").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y")).where("n > 2 and x != y")
+    return saved(placed.join(apart.select("signature"), "signature").join(sets.select("set_id", "traits"), "set_id"), "groups")
+
+
+def _pivot_pairs(members: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of each set with one set of its signature, another one in every turn and signature."""
+    chosen = F.min_by(F.struct("set_id", "component", "traits"), F.xxhash64("signature", "set_id", F.lit(turn)))
+    pairs = members.join(members.groupBy("signature").agg(chosen.alias("pivot")), "signature")
+    pairs = pairs.where((F.col("component") != F.col("pivot.component")) & _possible(F.col("traits"), F.col("pivot.traits"), percent))
+    return pairs.select(F.least("set_id", "pivot.set_id").alias("a"), F.greatest("set_id", "pivot.set_id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of n-word shingles have a Jaccard similarity of percent/100 or more.
 
@@ -178,8 +195,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 
     Copies of a text stand for one set. Each signature first pairs its sets with the smallest
     of them. Of a set's pairs one is compared at first, and the others only if that left them
-    apart. A last pass compares all sets that share a signature and are still apart, so no link
-    that joins two components is missed.
+    apart. Further turns compare each set with one other set of each of its signatures, drawn by
+    hash, which joins large groups at a cost in proportion to their size. A last pass compares
+    all sets that share a signature and are still apart, so no link that joins two components is
+    missed.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     described = saved(_described(docs, n), "sets")
@@ -196,10 +215,19 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         links = links.unionByName(_links(others, docs, n, percent))
         joined = connected_components(links)
 
-    members = groups.select("signature", "set_id").unionByName(groups.select("signature", F.col("low").alias("set_id")).distinct())
-    members = members.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    apart = members.groupBy("signature").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y")).where("n > 2 and x != y")
-    members = saved(members.join(apart.select("signature"), "signature").join(sets.select("set_id", "traits"), "set_id"), "groups")
+    members = saved(groups.select("signature", "set_id").unionByName(groups.select("signature", F.col("low").alias("set_id")).distinct()), "groups")
+    unsettled = _unsettled(members, joined, sets)
+    for turn in range(PIVOT_TURNS):
+        pairs = saved(_pivot_pairs(unsettled, turn, percent).join(tried, ["a", "b"], "left_anti"), "pairs")
+        tried = tried.unionByName(pairs)
+        found = _links(_possible_pairs(pairs, sets, percent), docs, n, percent)
+        if found.isEmpty():
+            break
+        links = links.unionByName(found)
+        joined = connected_components(links)
+        unsettled = _unsettled(members, joined, sets)
+
+    members = unsettled
     one, two = members.alias("one"), members.alias("two")
     # The cheap bounds are part of the join, so a signature that many unlike sets share yields few pairs.
     apart = (F.col("one.signature") == F.col("two.signature")) & (F.col("one.set_id") < F.col("two.set_id")) & (F.col("one.component") != F.col("two.component"))
