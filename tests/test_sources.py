@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from viewlens.session import run_dir
 from viewlens.sources import documents as docs
 from viewlens.sources import files
-from viewlens.sources.tables import EVENT_DOCUMENTS_SCHEMA, TUNE_EVENTS_SCHEMA, WAREHOUSE_SCHEMA
+from viewlens.sources.tables import EVENT_DOCUMENTS_SCHEMA, SCAN_BYTES, SCAN_SETTING, TUNE_EVENTS_SCHEMA, WAREHOUSE_SCHEMA, read_table
 from viewlens.sources.warehouse import Warehouse
 
 EVENT = {
@@ -244,3 +244,11 @@ def test_each_date_gets_few_grid_files(spark, tmp_path):
     dates = list((tmp_path / "grid").glob("date=*"))
     assert len(dates) == 4 and all(len(list(d.glob("*.parquet"))) == 1 for d in dates)
     assert spark.read.parquet(str(tmp_path / "grid")).count() == 4000
+
+
+def test_scans_are_cut_to_fit_a_tasks_memory(spark, data_dir):
+    usual, own = spark.newSession(), spark.newSession()
+    own.conf.set(SCAN_SETTING, "64m")
+    for session, expected in ((usual, str(SCAN_BYTES)), (own, "64m")):
+        assert read_table(session, f"{data_dir}/sf0.001", "tune_events").columns
+        assert session.conf.get(SCAN_SETTING).removesuffix("b") == expected
