@@ -1,7 +1,8 @@
 """Structured Streaming jobs over landed daily drops and uploads.
 
-Every job reads a landing folder as a file stream, one drop (or group of
-uploads) per micro-batch, and writes through `foreachBatch`:
+Every job reads a landing folder as a file stream and writes through
+`foreachBatch`. A micro-batch takes all drops (or groups of uploads) that wait, up
+to a bounded size, so catching up with many small files costs few batches:
 
 * the streaming checkpoint records which files each batch covered, so a
   restarted query resumes after the last committed batch;
@@ -25,11 +26,11 @@ from viewlens.sources.tables import EVENT_DOCUMENTS_SCHEMA, TUNE_EVENTS_FIELDS,
 from viewlens.streaming.incremental import TimelineStore
 
 
-def _stream(spark: SparkSession, landing: str, schema, files_per_batch: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, landing: str, schema, batch_bytes: int = 2**30) -> DataFrame:
     """Each arrival is one sub-folder of `landing` holding one Parquet file."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("latestFirst", "false")
         .parquet(f"{landing.rstrip('/')}/*")
     )
@@ -81,7 +82,7 @@ def _event_day(date_col: str = "eventdate"):
 
 
 def stream_raw_events_bronze(spark: SparkSession, landing: str, out: str) -> DataFrame:
-    """Deduplicated, validated events landed per drop; invalid ones quarantined.
+    """Deduplicated, validated events landed per batch of drops; invalid ones quarantined.
 
     A batch keeps, per event, its copy from the smallest drop (then smallest
     ts) and drops events already landed by an earlier batch: an anti-join on
@@ -94,7 +95,7 @@ def stream_raw_events_bronze(spark: SparkSession, landing: str, out: str) -> Dat
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = quality.deduplicate_events(batch.select(*TUNE_EVENTS_FIELDS)).withColumn("day", _event_day())
         fresh = fresh.cache()
-        days = [r.day for r in fresh.select("day").distinct().collect()]  # dates of one drop
+        days = [r.day for r in fresh.select("day").distinct().collect()]  # dates of one batch
         for part in ("events", "quarantine"):
             earlier = _read_or_empty(spark, f"{out}/{part}", "batch long, day string")
             if not set(KEY) <= set(earlier.columns):
