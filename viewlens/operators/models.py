@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlens.functions.columns import daypart, epoch_date, epoch_timestamp
+from viewlens.session import materialize
 
 PLACEHOLDER_MAC = "00:00:00:00:00:00"
 
@@ -128,13 +129,14 @@ def next_channel_model(moves: DataFrame, shrink: float = SHRINK) -> DataFrame:
     `shrink` pseudo-moves. Candidates for a (from, daypart) are the channels
     ever reached from `from`, plus the most popular channel overall.
     """
-    total = moves.count()
-    pop = moves.groupBy("to_channel").agg((F.count(F.lit(1)) / F.lit(total)).alias("p_to"))
+    # All counts are sums of these, which are saved so that the moves are found once.
+    n_fdt = materialize(moves.groupBy("from_channel", "daypart", "to_channel").agg(F.count(F.lit(1)).alias("n_fdt")))
+    total = n_fdt.agg(F.coalesce(F.sum("n_fdt"), F.lit(0))).first()[0]
+    pop = n_fdt.groupBy("to_channel").agg((F.sum("n_fdt") / F.lit(total)).alias("p_to"))
     top = pop.orderBy(F.desc("p_to"), "to_channel").limit(1)
-    n_f = moves.groupBy("from_channel").agg(F.count(F.lit(1)).alias("n_f"))
-    n_fd = moves.groupBy("from_channel", "daypart").agg(F.count(F.lit(1)).alias("n_fd"))
-    n_ft = moves.groupBy("from_channel", "to_channel").agg(F.count(F.lit(1)).alias("n_ft"))
-    n_fdt = moves.groupBy("from_channel", "daypart", "to_channel").agg(F.count(F.lit(1)).alias("n_fdt"))
+    n_f = n_fdt.groupBy("from_channel").agg(F.sum("n_fdt").alias("n_f"))
+    n_fd = n_fdt.groupBy("from_channel", "daypart").agg(F.sum("n_fdt").alias("n_fd"))
+    n_ft = n_fdt.groupBy("from_channel", "to_channel").agg(F.sum("n_fdt").alias("n_ft"))
     return _score(n_fd, n_f, n_ft, n_fdt, pop, top, shrink)
 
 
