@@ -53,6 +53,8 @@ def taste_clusters(spans: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
+    # Minutes per box and genre are saved, so that genres, fit and segments don't each build the timeline.
+    spans = materialize(spans.groupBy("MAC_ID", "genre").agg(F.sum("duration").alias("duration")))
     genres = [
         r[0]
         for r in spans.select(F.coalesce("genre", F.lit("unknown")).alias("g")).distinct().orderBy("g").collect()
