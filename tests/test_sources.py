@@ -252,3 +252,10 @@ def test_scans_are_cut_to_fit_a_tasks_memory(spark, data_dir):
     for session, expected in ((usual, str(SCAN_BYTES)), (own, "64m")):
         assert read_table(session, f"{data_dir}/sf0.001", "tune_events").columns
         assert session.conf.get(SCAN_SETTING).removesuffix("b") == expected
+
+
+def test_tsv_files_are_compressed_and_bounded(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(files.TSV_WRITE_OPTIONS, "maxRecordsPerFile", "10")
+    files.write_tsv(spark.range(0, 25, 1, 1), str(tmp_path / "rows"))
+    assert len(list((tmp_path / "rows").glob("*.csv.gz"))) == 3
+    assert files.read_tsv(spark, str(tmp_path / "rows")).count() == 25
