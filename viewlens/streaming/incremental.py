@@ -5,52 +5,82 @@ were already published: it ends the state that was running before it (however
 old) and starts a new one that runs until the box's next kept minute. No date
 is ever final, and no watermark can bound the state.
 
-The store therefore keeps every box's kept events (at most one per minute, so
-the store is bounded by boxes x minutes, not by raw volume):
-
-    <root>/kept/batch=<id>/     kept events of one batch, reduced within it
-    <root>/compact/upto=<id>/   all kept events of batches up to <id>, reduced
-    <root>/compacted/upto=<id>/ marker: that snapshot is complete
-    <root>/done/batch=<id>/     marker written after the batch was published
-    <root>/<output>/date=<d>/   published outputs, one folder per date
-
-Each batch writes its own kept folder with overwrite, so running a batch again
-(after a stop) replaces its own rows instead of adding them; the kept-event
-reduction is a maximum, so applying the same events twice changes nothing. The
-dates a batch affects are, per touched box, the dates from its previous kept
-minute before the batch's first new minute to its next kept minute after the
-batch's last new minute. Only those date partitions of each output are
-recomputed and replaced (dynamic partition overwrite).
-
-Every `compact_every` batches the merged store is saved as a snapshot; later
-batches read the newest complete snapshot plus the batch folders after it, so
-a long-running stream does not list and re-reduce every folder it ever wrote.
-A snapshot holds the same maximum per box and minute as the folders it
-replaces, so reading it with or without newer folders gives the same store.
+An output is therefore kept as sums over day spans. A batch adds the spans that
+it brings about and takes off those that it ends, which are the ones next to its
+events. To find them, it reads only the days on which it has events, and of all
+other days the first and last event of each box:
+
+    <root>/kept/batch=<id>/day=<d>/    kept events of one batch, reduced within it
+    <root>/edges/batch=<id>/           first and last of them per box and day
+    <root>/changes/<output>/batch=<id>/  what the batch changed in the output's sums
+    <root>/<output>/date=<d>/          published outputs, one folder per date
+    <root>/done/batch=<id>/            marker written after the batch was published
+
+Only the dates whose sums changed are published anew (dynamic partition
+overwrite). A batch looks at earlier batches only and writes its own folders
+with overwrite, so running it again (after a stop) replaces its own rows
+instead of adding them.
+
+Every `compact_every` batches the edges and sums so far are saved as one folder
+each (`<root>/merged/<name>/upto=<id>/`, complete once `<root>/compacted/upto=<id>/`
+exists), so a long-running stream does not read every folder it ever wrote.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from viewlens.functions.columns import SECONDS_PER_DAY
-from viewlens.operators import timeline
+from viewlens.operators import metrics, timeline
 from viewlens.settings import DEFAULT_RULES, GridRules
+from viewlens.sources.files import unsorted_folders
+
+#: What decides between events of one minute. Those of one second have the same date and time text.
+EVENT_FIELDS = ["event_secs", "indextime", *[c for c in timeline.TIE_BREAK_FIELDS if c not in ("eventdate", "eventtime")]]
+KEPT_SCHEMA = (
+    f"mac string, minute_secs long, event struct<event_secs: long, {', '.join(f'{c}: string' for c in EVENT_FIELDS[1:])}>, day int, batch int"
+)
+BATCH = T.StructField("batch", T.IntegerType())
+#: Up to this many boxes and days of a batch, a number each, are sent to all tasks.
+TOUCHED_ROWS = 2_000_000
+
+
+@dataclass(frozen=True)
+class Output:
+    """An output kept as sums.
 
-Output = Callable[[DataFrame], DataFrame]
-"""Turns day spans (restricted to the affected dates) into an output with a `date` column."""
+    changes: adds up day spans, each times its `counts`, to columns `sums` per `keys` and date.
+    publish: turns the sums of whole dates into rows with a `date`.
+    """
 
+    keys: tuple[str, ...]
+    sums: tuple[str, ...]
+    changes: Callable[[DataFrame], DataFrame]
+    publish: Callable[[DataFrame], DataFrame]
 
-_EPOCH = dt.date(1970, 1, 1)
+    def total(self, changes: DataFrame) -> DataFrame:
+        totals = changes.groupBy(*self.keys, "date").agg(*[F.sum(c).alias(c) for c in self.sums])
+        return totals.where(" or ".join(f"{c} != 0" for c in self.sums))
 
 
-def _day(c: str):
-    return F.floor(F.col(c) / SECONDS_PER_DAY)
+HOURS = Output(
+    ("channel",),
+    ("total_minutes", "spans"),
+    metrics.channel_minute_changes,
+    lambda sums: metrics.hours_of(sums.where("spans > 0")),
+)
+RATINGS = Output(
+    ("channel", "t"),
+    ("dv", "dp"),
+    metrics.audience_changes,
+    lambda sums: metrics.ratings_of(metrics.segments_of(sums)).withColumnRenamed("view_date", "date"),
+)
 
 
 class TimelineStore:
@@ -81,151 +111,148 @@ class TimelineStore:
         marker = self.spark.createDataFrame([(label,)], "label string")
         marker.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/done/batch={batch_id}")
 
-    # --- kept events -------------------------------------------------------
-
-    def _snapshot(self) -> int | None:
-        """Id of the newest complete snapshot, if any (one small row per snapshot)."""
+    def _compacted(self, before: int) -> int:
+        """The newest batch before this one up to which edges and sums are merged, else -1."""
         try:
             marks = self.spark.read.parquet(f"{self.root}/compacted")
         except AnalysisException:
-            return None
-        return marks.agg(F.max("upto")).first()[0]
-
-    def kept(self) -> DataFrame:
-        """All kept events so far, one per box and minute."""
-        upto = self._snapshot()
-        rows = self.spark.read.parquet(f"{self.root}/kept")
-        if upto is not None:
-            snapshot = self.spark.read.parquet(f"{self.root}/compact/upto={upto}")
-            rows = rows.where(F.col("batch") > upto).drop("batch").unionByName(snapshot)
-        else:
-            rows = rows.drop("batch")
-        order = F.struct(
-            F.col("event_secs"), F.col("indextime"), *[F.col(c) for c in timeline.TIE_BREAK_FIELDS]
-        )
-        return (
-            rows.groupBy("mac", "minute_secs")
-            .agg(F.max(order).alias("k"))
-            .select(
-                "mac",
-                "minute_secs",
-                F.col("k.event_secs").alias("event_secs"),
-                F.col("k.indextime").alias("indextime"),
-                *[F.col(f"k.{c}").alias(c) for c in timeline.TIE_BREAK_FIELDS],
-            )
+            return -1
+        return marks.where(F.col("upto") < before).agg(F.coalesce(F.max("upto"), F.lit(-1))).first()[0]
+
+    def _so_far(self, name: str, schema, end: int, compacted: int) -> DataFrame:
+        """Rows of `edges` or of an output's changes from the batches before `end`."""
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+        rows = rows.where((F.col("batch") > compacted) & (F.col("batch") < end)).drop("batch")
+        if compacted < 0:
+            return rows
+        return rows.unionByName(self.spark.read.schema(rows.schema).parquet(f"{self.root}/merged/{name}/upto={compacted}"))
+
+    # --- kept events -------------------------------------------------------
+
+    def _keep(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """Save the batch's kept events and their edges; returns the edges."""
+        fresh = timeline.kept_events(events, self.rules).select(
+            "mac", "minute_secs", F.struct(*EVENT_FIELDS).alias("event"), F.floor(F.col("minute_secs") / SECONDS_PER_DAY).cast("int").alias("day")
         )
+        with unsorted_folders(self.spark):
+            fresh.write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/kept/batch={batch_id}")
+        _edges(self._kept().where(F.col("batch") == batch_id)).write.mode("overwrite").parquet(f"{self.root}/edges/batch={batch_id}")
+        return self.spark.read.schema(KEPT_SCHEMA).parquet(f"{self.root}/edges").where(F.col("batch") == batch_id)
 
-    def _affected_dates(self, fresh: DataFrame, kept: DataFrame) -> DataFrame:
-        """Dates whose outputs can change because of the fresh kept events."""
-        touched = fresh.groupBy("mac").agg(F.min("minute_secs").alias("lo"), F.max("minute_secs").alias("hi"))
-        around = kept.join(touched, kept.mac.eqNullSafe(touched.mac)).select(
-            touched.mac.alias("mac"),
-            "lo",
-            "hi",
-            F.when(kept.minute_secs < F.col("lo"), kept.minute_secs).alias("before"),
-            F.when(kept.minute_secs > F.col("hi"), kept.minute_secs).alias("after"),
+    def _kept(self) -> DataFrame:
+        return self.spark.read.schema(KEPT_SCHEMA).parquet(f"{self.root}/kept")
+
+    def _changed_intervals(self, edges: DataFrame, batch_id: int, compacted: int) -> DataFrame:
+        """Intervals that the batch brought about (`counts` = 1) or ended (-1).
+
+        Between a box's first and last event of a day without new events nothing changes, so these
+        two stand for the day: what lies between them is the same before and after the batch.
+        """
+        of_day = F.xxhash64("mac", "day").alias("of_day")  # equal ones of other boxes only add rows that do not change
+        touched = edges.select(of_day.alias("of_day"), "day").distinct()
+        size = touched.agg(F.count("*").alias("rows"), F.collect_set("day").alias("days")).first()
+        earlier = self._kept().where((F.col("batch") < batch_id) & F.col("day").isin(size.days))
+        if size.rows <= TOUCHED_ROWS:
+            earlier = earlier.join(F.broadcast(touched.select("of_day")), of_day == F.col("of_day"), "left_semi")
+        columns = ["mac", "minute_secs", "event"]
+        known = earlier.select(columns).unionByName(self._so_far("edges", KEPT_SCHEMA, batch_id, compacted).select(columns))
+        fresh = self._kept().where(F.col("batch") == batch_id).select(*columns, F.lit(True).alias("fresh"))
+        minutes = (
+            known.withColumn("fresh", F.lit(False))
+            .unionByName(fresh)
+            .repartition("mac")
+            .groupBy("mac", "minute_secs")
+            .agg(F.max(F.when(~F.col("fresh"), F.col("event"))).alias("old"), F.max("event").alias("new"))
+            .withColumn("old_secs", F.when(F.col("old").isNotNull(), F.col("minute_secs")))
         )
-        bounds = around.groupBy("mac", "lo", "hi").agg(
-            F.coalesce(F.max("before"), F.col("lo")).alias("first_s"),
-            F.coalesce(F.min("after"), F.col("hi")).alias("last_s"),
+        w = Window.partitionBy("mac").orderBy("minute_secs")
+        old_next = F.expr("lead(old_secs) ignore nulls over (partition by mac order by minute_secs)")
+        version = lambda counts, event, following, first: F.struct(
+            F.lit(counts).alias("counts"), F.col(event).alias("event"), F.col(following).alias("following"), F.col(first).alias("is_first")
         )
         return (
-            bounds.select(F.explode(F.sequence(_day("first_s"), _day("last_s"))).alias("d"))
-            .distinct()
-            .select(F.date_from_unix_date(F.col("d").cast("int")).alias("date"))
+            minutes.withColumns(
+                {
+                    "old_next": old_next,
+                    "new_next": F.lead("minute_secs").over(w),
+                    "old_first": F.min("old_secs").over(w) == F.col("minute_secs"),
+                    "new_first": F.lag("minute_secs").over(w).isNull(),
+                }
+            )
+            .where("not (old <=> new and old_next <=> new_next and old_first <=> new_first)")
+            .select("mac", "minute_secs", F.explode(F.array(version(-1, "old", "old_next", "old_first"), version(1, "new", "new_next", "new_first"))).alias("v"))
+            .where("v.event is not null")
+            .select(
+                F.col("mac").alias("MAC_ID"),
+                F.col("minute_secs").alias("start_secs"),
+                F.coalesce("v.following", F.col("minute_secs") + timeline.MINUTE).alias("end_secs"),
+                F.col("v.following").isNull().alias("is_last"),
+                "v.is_first",
+                F.col("v.event.chname").alias("channel"),
+                *[f"v.event.{c}" for c in ("program_id", "code", "sat")],
+                "v.counts",
+            )
         )
 
     # --- one batch ---------------------------------------------------------
 
     def apply(self, events: DataFrame, batch_id: int, outputs: dict[str, Output], label: str = "") -> None:
         """Add a batch of raw events and republish the dates it affects."""
-        fresh = timeline.kept_events(events, self.rules)
-        fresh.write.mode("overwrite").parquet(f"{self.root}/kept/batch={batch_id}")
-        fresh = self.spark.read.parquet(f"{self.root}/kept/batch={batch_id}")
-        # The merged store is read from the store's files (short lineage) and
-        # reused four times within this batch: keep it in memory until done.
-        kept = self.kept().cache()
-        dates = self._affected_dates(fresh, kept).cache()
-        bounds = dates.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-        if bounds.lo is None:
-            self._release(kept, dates)
-            self._mark_done(batch_id, label)
-            return
-        lo = (bounds.lo - _EPOCH).days * SECONDS_PER_DAY
-        hi = ((bounds.hi - _EPOCH).days + 1) * SECONDS_PER_DAY
-        spans = timeline.day_spans(self._intervals_between(kept, lo, hi), self.rules)
-        # One row per affected date: bounded by the length of the span.
-        spans = spans.join(F.broadcast(dates), "date")
-        # A date is replaced only if rows are written for it, so each affected date gets a
-        # marker row, which `published` leaves out: a date that lost all its rows ends up empty.
-        markers = dates.select("date", F.lit(True).alias("_marker"))
-        for name, build in outputs.items():
-            (
-                build(spans)
-                .withColumn("_marker", F.lit(False))
-                .unionByName(markers, allowMissingColumns=True)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("date")
-                .parquet(f"{self.root}/{name}")
-            )
+        compacted = self._compacted(batch_id)
+        edges = self._keep(events, batch_id)
+        spans = timeline.day_spans(self._changed_intervals(edges, batch_id, compacted), self.rules)
+        if len(outputs) > 1:
+            spans = spans.persist()
+        for name, output in outputs.items():
+            changes = output.total(output.changes(spans))
+            changes.write.mode("overwrite").parquet(f"{self.root}/changes/{name}/batch={batch_id}")
+            self._publish(name, output, changes.schema, batch_id)
+        spans.unpersist()
         if (batch_id + 1) % self.compact_every == 0:
-            kept.write.mode("overwrite").parquet(f"{self.root}/compact/upto={batch_id}")
-            self.spark.createDataFrame([(1,)], "ok int").write.mode("overwrite").parquet(
-                f"{self.root}/compacted/upto={batch_id}"
-            )
-        self._release(kept, dates)
+            self._compact(outputs, batch_id, compacted)
         self._mark_done(batch_id, label)
 
-    @staticmethod
-    def _release(*frames: DataFrame) -> None:
-        for f in frames:
-            f.unpersist()
-
-    def _intervals_between(self, kept: DataFrame, lo: int, hi: int) -> DataFrame:
-        """Intervals overlapping [lo, hi) seconds, without windowing the whole store.
-
-        Only kept events inside the range go through the per-box window. Each
-        box's history before the range is reduced by an aggregate to the one
-        state still running at `lo` (and whether it was the box's first), and
-        its future after the range to the next kept minute.
-        """
-        cols = ["minute_secs", "chname", "program_id", "code", "sat"]
-        inside = kept.where((F.col("minute_secs") >= lo) & (F.col("minute_secs") < hi)).select(
-            "mac", *cols, F.lit(None).cast("boolean").alias("carried_first")
-        )
-        before = (
-            kept.where(F.col("minute_secs") < lo)
-            .groupBy("mac")
-            .agg(F.max(F.struct(*cols)).alias("s"), F.count(F.lit(1)).alias("n"))
-            .select("mac", *[F.col(f"s.{c}").alias(c) for c in cols], (F.col("n") == 1).alias("carried_first"))
-        )
-        after = (
-            kept.where(F.col("minute_secs") >= hi)
-            .groupBy(F.col("mac").alias("next_mac"))
-            .agg(F.min("minute_secs").alias("next_after"))
-        )
-        rows = inside.unionByName(before)
-        w = Window.partitionBy("mac").orderBy("minute_secs")
-        nxt = F.lead("minute_secs").over(w)
-        first_in_rows = F.lag("minute_secs").over(w).isNull()
-        framed = rows.select(
-            "*",
-            nxt.alias("nxt"),
-            F.when(first_in_rows, F.coalesce("carried_first", F.lit(True))).otherwise(F.lit(False)).alias("is_first"),
-        ).join(after, F.col("mac").eqNullSafe(F.col("next_mac")), "left")
-        end = F.coalesce("nxt", "next_after")
-        return framed.select(
-            F.col("mac").alias("MAC_ID"),
-            F.col("minute_secs").alias("start_secs"),
-            F.coalesce(end, F.col("minute_secs") + 60).alias("end_secs"),
-            end.isNull().alias("is_last"),
-            "is_first",
-            F.col("chname").alias("channel"),
-            "program_id",
-            "code",
-            "sat",
+    def _publish(self, name: str, output: Output, schema, batch_id: int) -> None:
+        schema = T.StructType([*schema.fields, BATCH])
+        changed = self.spark.read.schema(schema).parquet(f"{self.root}/changes/{name}").where(F.col("batch") == batch_id)
+        dates = [r.date for r in changed.select("date").distinct().collect()]  # at most those of the span
+        if not dates:
+            return
+        end = max(self.done_ids() | {batch_id}) + 1
+        sums = self._so_far(f"changes/{name}", schema, end, self._compacted(end)).where(F.col("date").isin(dates))
+        # A date is replaced only if rows are written for it, so each affected date gets a
+        # marker row, which `published` leaves out: a date that lost all its rows ends up empty.
+        markers = self.spark.createDataFrame([(d, True) for d in dates], "date date, _marker boolean")
+        (
+            output.publish(output.total(sums))
+            .withColumn("_marker", F.lit(False))
+            .unionByName(markers, allowMissingColumns=True)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("date")
+            .parquet(f"{self.root}/{name}")
         )
 
+    def _compact(self, outputs: dict[str, Output], batch_id: int, compacted: int) -> None:
+        merged = {"edges": _edges(self._so_far("edges", KEPT_SCHEMA, batch_id + 1, compacted))}
+        for name, output in outputs.items():
+            schema = self.spark.read.parquet(f"{self.root}/changes/{name}").schema
+            merged[f"changes/{name}"] = output.total(self._so_far(f"changes/{name}", schema, batch_id + 1, compacted))
+        for name, rows in merged.items():
+            rows.write.mode("overwrite").parquet(f"{self.root}/merged/{name}/upto={batch_id}")
+        self.spark.createDataFrame([(1,)], "ok int").write.mode("overwrite").parquet(f"{self.root}/compacted/upto={batch_id}")
+
     def published(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}").where(~F.col("_marker")).drop("_marker")
+
+
+def _edges(kept: DataFrame) -> DataFrame:
+    """The first and the last kept event of each box and day."""
+    # Of several events in one minute the greatest is kept, so it has to win at either end.
+    ends = [F.max(F.struct((sign * F.col("minute_secs")).alias("at"), "event")) for sign in (-1, 1)]
+    return (
+        kept.groupBy("mac", "day")
+        .agg(F.array(*ends).alias("ends"))
+        .select("mac", "day", F.explode(F.array_distinct("ends")).alias("e"))
+        .select("mac", F.abs("e.at").alias("minute_secs"), "e.event", "day")
+    )

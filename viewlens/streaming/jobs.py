@@ -20,10 +20,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.operators import metrics, quality, timeline
+from viewlens.operators import quality, timeline
 from viewlens.sources import documents as docs
 from viewlens.sources.tables import EVENT_DOCUMENTS_SCHEMA, TUNE_EVENTS_FIELDS, TUNE_EVENTS_SCHEMA
-from viewlens.streaming.incremental import TimelineStore
+from viewlens.streaming.incremental import HOURS, RATINGS, TimelineStore
 
 
 def _stream(spark: SparkSession, landing: str, schema, batch_bytes: int = 2**30) -> DataFrame:
@@ -161,16 +161,12 @@ def stream_device_state(spark: SparkSession, landing: str, out: str) -> DataFram
 # --- live metrics ----------------------------------------------------------------
 
 
-def _ratings_output(spans: DataFrame) -> DataFrame:
-    return metrics.minute_ratings(spans).withColumnRenamed("view_date", "date")
-
-
 def stream_daily_hours(spark: SparkSession, landing: str, out: str) -> DataFrame:
     """Channel hours per date, republished for the dates each drop affects."""
     store = TimelineStore(spark, f"{out}/store")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.apply(batch, batch_id, {"viewership_hours": metrics.viewership_hours})
+        store.apply(batch, batch_id, {"viewership_hours": HOURS})
 
     _run(_stream(spark, landing, TUNE_EVENTS_SCHEMA), f"{out}/_checkpoint", handle)
     return store.published("viewership_hours").select("channel", "date", "total_viewership_hours")
@@ -181,7 +177,7 @@ def stream_minute_ratings(spark: SparkSession, landing: str, out: str) -> DataFr
     store = TimelineStore(spark, f"{out}/store")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.apply(batch, batch_id, {"minute_ratings": _ratings_output})
+        store.apply(batch, batch_id, {"minute_ratings": RATINGS})
 
     _run(_stream(spark, landing, TUNE_EVENTS_SCHEMA), f"{out}/_checkpoint", handle)
     return store.published("minute_ratings").select(
