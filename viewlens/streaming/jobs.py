@@ -22,18 +22,21 @@ from pyspark.sql import functions as F
 
 from viewlens.operators import quality, timeline
 from viewlens.sources import documents as docs
+from viewlens.sources.files import unsorted_folders
 from viewlens.sources.tables import EVENT_DOCUMENTS_SCHEMA, TUNE_EVENTS_FIELDS, TUNE_EVENTS_SCHEMA
 from viewlens.streaming.incremental import HOURS, RATINGS, TimelineStore
 
 
-def _stream(spark: SparkSession, landing: str, schema, batch_bytes: int = 2**30) -> DataFrame:
-    """Each arrival is one sub-folder of `landing` holding one Parquet file."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxBytesPerTrigger", batch_bytes)
-        .option("latestFirst", "false")
-        .parquet(f"{landing.rstrip('/')}/*")
-    )
+def _stream(spark: SparkSession, landing: str, schema, batch_bytes: int | None = 2**30) -> DataFrame:
+    """Each arrival is one sub-folder of `landing` holding Parquet files.
+
+    Batches are cut between files. Without `batch_bytes` a batch takes all that wait, so that the
+    files of an arrival stay together.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(f"{landing.rstrip('/')}/*")
 
 
 def _run(stream: DataFrame, checkpoint: str, handle) -> None:
@@ -93,8 +96,8 @@ def stream_raw_events_bronze(spark: SparkSession, landing: str, out: str) -> Dat
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = quality.deduplicate_events(batch.select(*TUNE_EVENTS_FIELDS)).withColumn("day", _event_day())
-        fresh = fresh.cache()
+        landed = quality.deduplicate_events(batch.select(*TUNE_EVENTS_FIELDS)).withColumn("day", _event_day()).cache()
+        fresh = landed
         days = [r.day for r in fresh.select("day").distinct().collect()]  # dates of one batch
         for part in ("events", "quarantine"):
             earlier = _read_or_empty(spark, f"{out}/{part}", "batch long, day string")
@@ -106,11 +109,12 @@ def stream_raw_events_bronze(spark: SparkSession, landing: str, out: str) -> Dat
         checked = quality.validated(fresh)
         good = checked.where(F.col("reason").isNull()).select(*TUNE_EVENTS_FIELDS, "event_time", "day")
         bad = checked.where(F.col("reason").isNotNull()).select(*TUNE_EVENTS_FIELDS, "reason", "day")
-        good.write.mode("overwrite").partitionBy("day").parquet(f"{out}/events/batch={batch_id}")
-        bad.write.mode("overwrite").partitionBy("day").parquet(f"{out}/quarantine/batch={batch_id}")
-        fresh.unpersist()
+        with unsorted_folders(spark):
+            good.write.mode("overwrite").partitionBy("day").parquet(f"{out}/events/batch={batch_id}")
+            bad.write.mode("overwrite").partitionBy("day").parquet(f"{out}/quarantine/batch={batch_id}")
+        landed.unpersist()
 
-    _run(_stream(spark, landing, TUNE_EVENTS_SCHEMA), f"{out}/_checkpoint", handle)
+    _run(_stream(spark, landing, TUNE_EVENTS_SCHEMA, batch_bytes=None), f"{out}/_checkpoint", handle)
     return spark.read.parquet(f"{out}/events").select(*TUNE_EVENTS_FIELDS, "event_time")
 
 
