@@ -208,9 +208,9 @@ class TimelineStore:
             changes.write.mode("overwrite").parquet(f"{self.root}/changes/{name}/batch={batch_id}")
             self._publish(name, output, changes.schema, batch_id)
         spans.unpersist()
-        if (batch_id + 1) % self.compact_every == 0:
-            self._compact(outputs, batch_id, compacted)
         self._mark_done(batch_id, label)
+        if (batch_id + 1) % self.compact_every == 0:  # only what is done, as a stopped batch may come again with other events
+            self._compact(outputs, batch_id, compacted)
 
     def _publish(self, name: str, output: Output, schema, batch_id: int) -> None:
         schema = T.StructType([*schema.fields, BATCH])
