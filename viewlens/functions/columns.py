@@ -25,14 +25,27 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _time_text(date_col, time_col) -> Column:
+    return F.concat(_col(date_col), F.lit(" "), _col(time_col))
+
+
+def is_strict_time(date_col="eventdate", time_col="eventtime") -> Column:
+    """Whether date and time text have the form `yyyy-MM-dd HH:mm:ss`, real time or not.
+    There is no year 0000. The length rules out a line break at the end, which `$` lets pass."""
+    text = _time_text(date_col, time_col)
+    return text.rlike(STRICT_TIME_PATTERN) & (F.length(text) == 19) & ~text.startswith("0000")
+
+
+def strict_time(date_col="eventdate", time_col="eventtime") -> Column:
+    """The time of text for which `is_strict_time` holds, NULL unless it is a real one.
+    A cast takes a fraction of the time that parsing by a format does."""
+    return _time_text(date_col, time_col).try_cast("timestamp")
+
+
 def event_time(date_col="eventdate", time_col="eventtime") -> Column:
     """Date text + ' ' + time text as a timestamp, NULL unless it is a real time
     written in strict `yyyy-MM-dd HH:mm:ss` form. NULL if either part is NULL."""
-    text = F.concat(_col(date_col), F.lit(" "), _col(time_col))
-    return F.when(
-        text.rlike(STRICT_TIME_PATTERN),
-        F.try_to_timestamp(text, F.lit(STRICT_TIME_FORMAT)),
-    )
+    return F.when(is_strict_time(date_col, time_col), strict_time(date_col, time_col))
 
 
 def parse_decimal(text) -> Column:

@@ -29,28 +29,20 @@ from viewlens.functions.columns import (
     SECONDS_PER_DAY,
     epoch_date,
     epoch_timestamp,
-    event_time,
     is_standby,
+    is_strict_time,
     latitude,
     longitude,
+    strict_time,
 )
 from viewlens.settings import DEFAULT_RULES, GridRules
 
 MINUTE = 60
 
 # Tie-break of events in one box-minute after time and indextime: the other raw
-# columns in table order, greatest first (NULL loses).
-TIE_BREAK_FIELDS = [
-    "eventdate",
-    "eventtime",
-    "chname",
-    "program_id",
-    "geo_location",
-    "code",
-    "sat",
-    "ts",
-    "source_file",
-]
+# columns in table order, greatest first (NULL loses). Date and time text are left out, as
+# events of one second have the same, and so is source_file, the last, which no output has.
+TIE_BREAK_FIELDS = ["chname", "program_id", "geo_location", "code", "sat", "ts"]
 
 
 def counting_events(events: DataFrame, rules: GridRules = DEFAULT_RULES) -> DataFrame:
@@ -59,14 +51,15 @@ def counting_events(events: DataFrame, rules: GridRules = DEFAULT_RULES) -> Data
     Adds `event_secs` (epoch seconds) and `minute_secs` (floored to the
     minute). A lexicographic range on the date text is added first: it is
     implied by the strict parse, and it reaches the Parquet scan as a pushed
-    filter so row groups outside the span are skipped.
+    filter so row groups outside the span are skipped. The form of the text is
+    checked once, before the time is read from it.
     """
-    ts = event_time("eventdate", "eventtime")
-    secs = F.unix_seconds(ts)
+    secs = F.unix_seconds(strict_time("eventdate", "eventtime"))
     return (
         events.where(
             (F.col("eventdate") >= F.lit(rules.first_date_text))
             & (F.col("eventdate") <= F.lit(rules.last_date_text))
+            & is_strict_time("eventdate", "eventtime")
         )
         .withColumn("event_secs", secs)
         .where(
@@ -81,7 +74,8 @@ def kept_events(events: DataFrame, rules: GridRules = DEFAULT_RULES) -> DataFram
     """One event per box (`mac`) and minute: the latest, then greatest indextime,
     then the other columns in table order, greatest first; NULL loses.
 
-    Returns mac, minute_secs, event_secs and the kept event's raw columns.
+    Returns mac, minute_secs, event_secs and the kept event's other raw columns
+    but for its date and time text and its source_file.
     `max` over a struct compares field by field with NULL lowest, which is
     exactly that order; as an aggregate it combines map-side before the shuffle.
     """
