@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from viewlens.operators import metrics, timeline
 from viewlens.plans.pipeline_jobs import refresh_drops
 from viewlens.session import run_dir
-from viewlens.streaming.incremental import HOURS, RATINGS, TimelineStore
+from viewlens.streaming.incremental import EVENT_FIELDS, HOURS, RATINGS, TimelineStore
 
 COLUMNS = "mac string, eventdate string, eventtime string, chname string, program_id string, geo_location string, code string, sat string, ts string, indextime string, source_file string"
 
@@ -75,3 +75,8 @@ def test_a_batch_does_not_read_events_of_days_it_has_none_on(spark):
     spark.createDataFrame([("no Parquet",)], "value string").write.mode("overwrite").text(f"{store.root}/kept/batch=0/day={first_day}")
     store.apply(spark.createDataFrame([later], COLUMNS), 1, {"hours": HOURS})
     assert hours(store.published("hours")) == hours(metrics.viewership_hours(timeline.spans_of(spark.createDataFrame([first, later], COLUMNS))))
+
+
+def test_store_saves_only_what_outputs_need():
+    """Every field of a saved event is written, read and sorted again by later drops."""
+    assert EVENT_FIELDS == ["event_secs", "indextime", "chname", "program_id", "geo_location", "code", "sat"]

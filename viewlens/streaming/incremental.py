@@ -41,8 +41,8 @@ from viewlens.operators import metrics, timeline
 from viewlens.settings import DEFAULT_RULES, GridRules
 from viewlens.sources.files import unsorted_folders
 
-#: What decides between events of one minute. Those of one second have the same date and time text.
-EVENT_FIELDS = ["event_secs", "indextime", *[c for c in timeline.TIE_BREAK_FIELDS if c not in ("eventdate", "eventtime")]]
+#: What decides between events of one minute. `ts`, the last, is in no output.
+EVENT_FIELDS = ["event_secs", "indextime", *[c for c in timeline.TIE_BREAK_FIELDS if c != "ts"]]
 KEPT_SCHEMA = (
     f"mac string, minute_secs long, event struct<event_secs: long, {', '.join(f'{c}: string' for c in EVENT_FIELDS[1:])}>, day int, batch int"
 )
