@@ -91,6 +91,7 @@ def test_restatements_equal_recomputing_after_each_drop(spark, data_dir, table):
     events = tables.tune_events(spark, f"{data_dir}/{table}").cache()
     got = sorted(map(tuple, restatements.hours_restatements(events).collect()))
     expected = restated_by_recomputing(events)
+    events.unpersist()  # else later plans over this table read the cached copy
     assert [r[:2] + r[4:] for r in got] == [r[:2] + r[4:] for r in expected]
     assert [x for r in got for x in r[2:4]] == pytest.approx([x for r in expected for x in r[2:4]])
 
